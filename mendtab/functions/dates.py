@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every input pattern may carry a time of day.
-_TIME = "[ H:mm[:ss]]"
-
 COMPACT = "compact"
 DAY_FIRST = "day_first"
 MONTH_FIRST = "month_first"
@@ -38,14 +37,54 @@ FORMAT_CODES = {
 }
 
 
+# English month names, as the month-name patterns accept them (any case).
+MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august", "september",
+               "october", "november", "december"]
+
+
+_DAY = "(0?[1-9]|[12][0-9]|3[01])"
+_MONTH = "(0?[1-9]|1[0-2])"
+_TIME_SHAPE = "( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?"
+# Every input pattern may carry a time of day.
+_TIME = "[ H:mm[:ss]]"
+
+
+def shape_of(pattern: str) -> str:
+    """A regular expression for the shape of a date pattern, with the optional time of day.
+
+    Day, month, hour and minute fields are range-checked, so the datetime parser (whose failures
+    are slow) runs only on text that can be a date; it then rejects impossible days such as 31/02.
+    """
+    out, i = "", 0
+    while i < len(pattern):
+        ch = pattern[i]
+        run = 1
+        while i + run < len(pattern) and pattern[i + run] == ch:
+            run += 1
+        if ch == "d" and run <= 2:
+            out += _DAY
+        elif ch == "M" and run <= 2:
+            out += _MONTH
+        elif ch == "M":
+            names = MONTH_NAMES if run > 3 else [m[:3] for m in MONTH_NAMES]
+            out += "(?i:" + "|".join(names) + ")"
+        elif ch == "y":
+            out += "[0-9]{4}"
+        else:
+            out += re.escape(ch * run)
+        i += run
+    return "^" + out + _TIME_SHAPE + "$"
+
+
 def parse_with(c: Column, patterns: list[str]) -> Column:
-    """Trim the text and parse it with the first matching pattern, as a local timestamp.
+    """Trim the text and parse it with the first matching pattern, as a timestamp without zone.
 
     Text that no pattern accepts (including impossible dates such as 31/02/2019) is NULL.
     Requires a UTC session time zone so that the wall-clock value is kept exactly.
     """
     trimmed = F.trim(c)
-    parsed = [F.try_to_timestamp(trimmed, F.lit(p + _TIME)) for p in patterns]
+    parsed = [F.when(trimmed.rlike(shape_of(p)), F.try_to_timestamp(trimmed, F.lit(p + _TIME)))
+              for p in patterns]
     value = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
     return value.cast("timestamp_ntz")
 

@@ -57,48 +57,67 @@ class ColumnFacts:
         return is_text(self.dtype)
 
 
-def _date_counts(v: Column) -> list[Column]:
+def _text_facts(df: DataFrame, text_cols: list[tuple[int, str, T.DataType]]) -> dict[int, dict]:
+    """Counts for all text columns of a table in long form.
+
+    The text columns are unpivoted to ``(column, value)`` rows, so one small expression does the
+    probing for every column (generated code does not grow with the number of columns), and a
+    grouped aggregation with map-side combine gives one row per column.
+    """
+    if not text_cols:
+        return {}
+    items = F.array(*[F.struct(F.lit(i).alias("ci"), present(F.col(f"`{name}`"), dt).alias("v"))
+                      for i, name, dt in text_cols])
+    v = F.col("v")
     t = F.trim(v)
     short = F.length(t) <= MAX_DATE_TEXT
-    return [F.count_if(short & D.parse_family(t, fam).isNotNull()) for fam in D.FAMILY_ORDER]
+    is_dec = is_decimal_text(v)
+    x = F.when(is_dec, v.try_cast("double"))
+    aggs = [F.count(v).alias("n_present"), F.count_if(v.isin(TRUE_TEXT)).alias("n_true"),
+            F.count_if(v.isin(FALSE_TEXT)).alias("n_false"), F.count_if(is_integer_text(v)).alias("n_int"),
+            F.count_if(is_dec).alias("n_num"), F.min(x).alias("min"), F.max(x).alias("max"), F.avg(x).alias("mean")]
+    aggs += [F.count_if(short & D.parse_family(t, fam).isNotNull()).alias(f"date_{fam}") for fam in D.FAMILY_ORDER]
+    rows = df.select(F.inline(items)).where(v.isNotNull()).groupBy("ci").agg(*aggs).collect()
+    return {r["ci"]: r.asDict() for r in rows}
 
 
 def table_facts(name: str, df: DataFrame) -> list[ColumnFacts]:
-    """Scan a table once and decide the kind of every column."""
+    """Scan a table and decide the kind of every column (two jobs: wide counts, long text probes)."""
     facts = [ColumnFacts(name, f.name, i + 1, f.dataType) for i, f in enumerate(df.schema.fields)]
     aggs: list[Column] = [F.count(F.lit(1))]
     layout: list[tuple[ColumnFacts, list[str]]] = []
-    for cf in facts:
+    text_cols = []
+    for i, cf in enumerate(facts):
         c = F.col(f"`{cf.column_name}`")
         v = present(c, cf.dtype)
-        parts: list[tuple[str, Column]] = [("n_present", F.count(v))]
+        parts: list[tuple[str, Column]] = []
         if is_text(cf.dtype):
-            num = text_to_double(v)
-            parts += [("n_true", F.count_if(v.isin(TRUE_TEXT))), ("n_false", F.count_if(v.isin(FALSE_TEXT))),
-                      ("n_int", F.count_if(is_integer_text(v))), ("n_num", F.count_if(is_decimal_text(v))),
-                      ("min", F.min(num)), ("max", F.max(num)), ("mean", F.avg(num))]
-            parts += list(zip([f"date_{fam}" for fam in D.FAMILY_ORDER], _date_counts(v)))
+            text_cols.append((i, cf.column_name, cf.dtype))
         elif isinstance(cf.dtype, T.BooleanType):
-            parts += [("n_true", F.count_if(v)), ("n_false", F.count_if(~v))]
+            parts += [("n_present", F.count(v)), ("n_true", F.count_if(v)), ("n_false", F.count_if(~v))]
         elif is_numeric_type(cf.dtype):
             d = v.cast("double")
-            parts += [("n_true", F.count_if(d == 1)), ("n_false", F.count_if(d == 0)),
+            parts += [("n_present", F.count(v)), ("n_true", F.count_if(d == 1)), ("n_false", F.count_if(d == 0)),
                       ("min", F.min(d)), ("max", F.max(d)), ("mean", F.avg(d))]
+        else:
+            parts += [("n_present", F.count(v))]
         layout.append((cf, [p[0] for p in parts]))
         aggs += [p[1] for p in parts]
-    row = df.agg(*aggs).first()
-    values = list(row)
+    values = list(df.agg(*aggs).first())
+    text = _text_facts(df, text_cols)
     n_rows = values[0]
     pos = 1
-    for cf, names in layout:
+    for i, (cf, names) in enumerate(layout):
         cf.n_rows = n_rows
         for nm in names:
-            val = values[pos]
+            setattr(cf, nm, values[pos])
             pos += 1
-            if nm.startswith("date_"):
-                cf.family_counts[nm[5:]] = val
-            else:
-                setattr(cf, nm, val)
+        if is_text(cf.dtype):
+            r = text.get(i)
+            if r:
+                for nm in ["n_present", "n_true", "n_false", "n_int", "n_num", "min", "max", "mean"]:
+                    setattr(cf, nm, r[nm])
+                cf.family_counts = {fam: r[f"date_{fam}"] for fam in D.FAMILY_ORDER}
         _decide_kind(cf)
     return facts
 
