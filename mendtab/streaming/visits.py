@@ -45,9 +45,15 @@ def flag_visit_rows(visits: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
         (F.col("patient_id").isNull() | start.isNull() | end.isNull()).alias("NULL_FLAG"))
 
 
-def dedup_visit_rows(visits: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Drop exact repeats (all columns equal, NULL equal to NULL); state is bounded by a watermark."""
-    return visits.withWatermark("received_at", delay).dropDuplicates(visits.columns)
+def dedup_visit_rows(visits: DataFrame, delay: str = "7 days", event_time: str = "received_at") -> DataFrame:
+    """Drop exact repeats (all columns equal, NULL equal to NULL); state is bounded by a watermark.
+
+    The watermark runs on the event time as a UTC instant; copies share their event time, so the
+    extra key column does not change which rows are repeats.
+    """
+    cols = visits.columns
+    keyed = visits.withColumn("__event", F.col(event_time).cast("timestamp"))
+    return keyed.withWatermark("__event", delay).dropDuplicates(cols + ["__event"]).select(*cols)
 
 
 def fk_check_visit_rows(visits: DataFrame, patients: DataFrame) -> DataFrame:
