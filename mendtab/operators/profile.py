@@ -57,6 +57,15 @@ class ColumnFacts:
         return is_text(self.dtype)
 
 
+# Longest text probed as a boolean token, number or date. Longer text is counted as present but is
+# none of these, so long prose never travels through the probing step.
+MAX_PROBED_TEXT = 64
+
+
+def _short(v: Column) -> Column:
+    return F.when(F.length(v) <= MAX_PROBED_TEXT, v)
+
+
 def _text_facts(df: DataFrame, text_cols: list[tuple[int, str, T.DataType]]) -> dict[int, dict]:
     """Counts for all text columns of a table in long form.
 
@@ -66,18 +75,21 @@ def _text_facts(df: DataFrame, text_cols: list[tuple[int, str, T.DataType]]) ->
     """
     if not text_cols:
         return {}
-    items = F.array(*[F.struct(F.lit(i).alias("ci"), present(F.col(f"`{name}`"), dt).alias("v"))
+    items = F.array(*[F.struct(F.lit(i).alias("ci"), present(F.col(f"`{name}`"), dt).isNotNull().alias("p"),
+                               _short(present(F.col(f"`{name}`"), dt)).alias("v"))
                       for i, name, dt in text_cols])
     v = F.col("v")
     t = F.trim(v)
-    short = F.length(t) <= MAX_DATE_TEXT
+    # Every date layout has a four-digit year and at least six characters: one cheap test skips
+    # the per-layout checks for text that cannot be a date.
+    short = (F.length(t) <= MAX_DATE_TEXT) & (F.length(t) >= 6) & t.rlike("[0-9]{4}")
     is_dec = is_decimal_text(v)
     x = F.when(is_dec, v.try_cast("double"))
-    aggs = [F.count(v).alias("n_present"), F.count_if(v.isin(TRUE_TEXT)).alias("n_true"),
+    aggs = [F.count_if("p").alias("n_present"), F.count_if(v.isin(TRUE_TEXT)).alias("n_true"),
             F.count_if(v.isin(FALSE_TEXT)).alias("n_false"), F.count_if(is_integer_text(v)).alias("n_int"),
             F.count_if(is_dec).alias("n_num"), F.min(x).alias("min"), F.max(x).alias("max"), F.avg(x).alias("mean")]
     aggs += [F.count_if(short & D.parse_family(t, fam).isNotNull()).alias(f"date_{fam}") for fam in D.FAMILY_ORDER]
-    rows = df.select(F.inline(items)).where(v.isNotNull()).groupBy("ci").agg(*aggs).collect()
+    rows = df.select(F.inline(items)).where(F.col("p")).groupBy("ci").agg(*aggs).collect()
     return {r["ci"]: r.asDict() for r in rows}
 
 
