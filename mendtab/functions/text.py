@@ -70,10 +70,12 @@ def minhash(grams: Column, length: int = SIGNATURE_LENGTH) -> Column:
     h_i is 64-bit xxHash of the gram salted with i, so signatures are stable across runs,
     processes and partitionings.
     """
-    return F.array(*[
-        F.array_min(F.transform(grams, lambda g, i=i: F.xxhash64(F.lit(i), g)))
-        for i in range(length)
-    ])
+    return F.array(*[F.array_min(F.transform(grams, _salted_hash(i))) for i in range(length)])
+
+
+def _salted_hash(i: int):
+    """h_i as a one-argument function (a second argument would receive the element's index)."""
+    return lambda g: F.xxhash64(F.lit(i), g)
 
 
 def jaccard(a: Column, b: Column) -> Column:
