@@ -67,29 +67,38 @@ def _short(v: Column) -> Column:
 
 
 def _text_facts(df: DataFrame, text_cols: list[tuple[int, str, T.DataType]]) -> dict[int, dict]:
-    """Counts for all text columns of a table in long form.
+    """Counts for all text columns of a table, probing each distinct short value once.
 
-    The text columns are unpivoted to ``(column, value)`` rows, so one small expression does the
-    probing for every column (generated code does not grow with the number of columns), and a
-    grouped aggregation with map-side combine gives one row per column.
+    The text columns are unpivoted to ``(column, value)`` rows and reduced to distinct values with
+    their row counts (combined map-side). The probes (boolean token, number, date layouts) then
+    run once per distinct value and are summed with the counts, so repeated values such as dates
+    cost nothing extra. Text longer than MAX_PROBED_TEXT only counts as present.
     """
     if not text_cols:
         return {}
     items = F.array(*[F.struct(F.lit(i).alias("ci"), present(F.col(f"`{name}`"), dt).isNotNull().alias("p"),
                                _short(present(F.col(f"`{name}`"), dt)).alias("v"))
                       for i, name, dt in text_cols])
+    distinct = (df.select(F.inline(items)).where(F.col("p"))
+                .groupBy("ci", "v").agg(F.count(F.lit(1)).alias("n")))
     v = F.col("v")
+    n = F.col("n")
     t = F.trim(v)
     # Every date layout has a four-digit year and at least six characters: one cheap test skips
     # the per-layout checks for text that cannot be a date.
     short = (F.length(t) <= MAX_DATE_TEXT) & (F.length(t) >= 6) & t.rlike("[0-9]{4}")
     is_dec = is_decimal_text(v)
     x = F.when(is_dec, v.try_cast("double"))
-    aggs = [F.count_if("p").alias("n_present"), F.count_if(v.isin(TRUE_TEXT)).alias("n_true"),
-            F.count_if(v.isin(FALSE_TEXT)).alias("n_false"), F.count_if(is_integer_text(v)).alias("n_int"),
-            F.count_if(is_dec).alias("n_num"), F.min(x).alias("min"), F.max(x).alias("max"), F.avg(x).alias("mean")]
-    aggs += [F.count_if(short & D.parse_family(t, fam).isNotNull()).alias(f"date_{fam}") for fam in D.FAMILY_ORDER]
-    rows = df.select(F.inline(items)).where(F.col("p")).groupBy("ci").agg(*aggs).collect()
+
+    def weighted(cond: Column) -> Column:
+        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("long")
+
+    aggs = [F.sum(n).cast("long").alias("n_present"), weighted(v.isin(TRUE_TEXT)).alias("n_true"),
+            weighted(v.isin(FALSE_TEXT)).alias("n_false"), weighted(is_integer_text(v)).alias("n_int"),
+            weighted(is_dec).alias("n_num"), F.min(x).alias("min"), F.max(x).alias("max"),
+            (F.sum(x * n) / F.sum(F.when(x.isNotNull(), n))).alias("mean")]
+    aggs += [weighted(short & D.parse_family(t, fam).isNotNull()).alias(f"date_{fam}") for fam in D.FAMILY_ORDER]
+    rows = distinct.groupBy("ci").agg(*aggs).collect()
     return {r["ci"]: r.asDict() for r in rows}
 
 

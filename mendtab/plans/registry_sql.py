@@ -189,6 +189,64 @@ SELECT table_name, lhs, rhs, sum(size)::BIGINT AS n_rows, sum(size - top)::BIGIN
 FROM g GROUP BY ALL
 """
 
+_VISIT_CHECKS = f"""
+{_EDSS_BOUNDS},
+v AS (SELECT *, {_VISIT_DATES}, CASE WHEN isnan(edss) THEN NULL ELSE edss END AS x,
+             count(*) OVER (PARTITION BY visit_id) AS dn FROM visits),
+f AS (
+  SELECT v.*, lo, hi,
+    coalesce(patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL), false) AS bp,
+    coalesce(center_id IS NOT NULL AND center_id NOT IN (SELECT center_id FROM centers WHERE center_id IS NOT NULL), false) AS bc,
+    coalesce(s > e, false) AS o,
+    coalesce(s > TIMESTAMP '2025-01-01', false) AS fs, coalesce(e > TIMESTAMP '2025-01-01', false) AS fe,
+    coalesce(x < lo OR x > hi, false) AS ol
+  FROM v, b)
+"""
+
+_NULL_CHECKS = [("visit_id", "visit_id IS NULL"), ("patient_id", "patient_id IS NULL"),
+                ("center_id", "center_id IS NULL"), ("start_date", "s IS NULL"), ("end_date", "e IS NULL"),
+                ("zip", "zip IS NULL"), ("city", "city IS NULL"), ("edss", "x IS NULL"),
+                ("weight_kg", "weight_kg IS NULL"), ("treatment", "treatment IS NULL"),
+                ("relapse_since_last", "relapse_since_last IS NULL"), ("notes", "notes IS NULL"),
+                ("received_at", "received_at IS NULL")]
+
+CLEAN_VISITS_DEFAULT_ACTIONS_SQL = f"""
+WITH {_VISIT_CHECKS}
+SELECT visit_id, patient_id, center_id, strftime(s, '%Y-%m-%d') AS start_date, strftime(e, '%Y-%m-%d') AS end_date,
+  zip, city, edss, weight_kg, treatment, relapse_since_last, notes, received_at,
+  bp OR bc AS FOREIGN_KEY_VIOLATION,
+  CASE WHEN bp THEN 'value in column patient_id does not exist in column patient_id in table patients;' ELSE '' END ||
+  CASE WHEN bc THEN 'value in column center_id does not exist in column center_id in table centers;' ELSE '' END
+    AS FOREIGN_KEY_VIOLATION_INFO,
+  o AS SMALLER_THAN_VIOLATION, CASE WHEN o THEN 'start_date > end_date;' ELSE '' END AS SMALLER_THAN_VIOLATION_INFO,
+  fs OR fe AS FUTURE_DATE_FLAG,
+  CASE WHEN fs THEN 'start_date is a date in the future;' ELSE '' END ||
+  CASE WHEN fe THEN 'end_date is a date in the future;' ELSE '' END AS FUTURE_DATE_FLAG_INFO,
+  dn > 1 AS DUPLICATE_FLAG,
+  CASE WHEN dn > 1 THEN 'combination of columns [''visit_id''] is not unique;' ELSE '' END AS DUPLICATE_FLAG_MESSAGE,
+  ol AS OUTLIER_FLAG, CASE WHEN ol THEN printf('edss < %.4f or edss > %.4f;', lo, hi) ELSE '' END AS OUTLIER_FLAG_INFO,
+  {" OR ".join(c for _, c in _NULL_CHECKS)} AS NULL_FLAG,
+  {" || ".join(f"CASE WHEN {c} THEN '{n} is NULL;' ELSE '' END" for n, c in _NULL_CHECKS)} AS NULL_FLAG_INFO
+FROM f
+"""
+
+CLEAN_VISITS_REMOVE_ALL_SQL = f"""
+WITH {_VISIT_CHECKS},
+kept AS (SELECT * FROM f WHERE NOT (bp OR bc) AND NOT o AND NOT fs AND NOT fe),
+firsts AS (SELECT *, row_number() OVER (
+             PARTITION BY patient_id, s
+             -- Latest received first, then smallest visit_id; remaining ties by the whole row, NULLs first.
+             ORDER BY received_at DESC, visit_id ASC, patient_id ASC NULLS FIRST, center_id ASC NULLS FIRST,
+                      s ASC NULLS FIRST, e ASC NULLS FIRST, zip ASC NULLS FIRST, city ASC NULLS FIRST,
+                      edss ASC NULLS FIRST, weight_kg ASC NULLS FIRST, treatment ASC NULLS FIRST,
+                      relapse_since_last ASC NULLS FIRST, notes ASC NULLS FIRST) AS rn
+           FROM kept)
+SELECT visit_id, patient_id, center_id, strftime(s, '%Y-%m-%d') AS start_date, strftime(e, '%Y-%m-%d') AS end_date,
+  zip, city, edss, weight_kg, treatment, relapse_since_last, notes, received_at
+FROM firsts
+WHERE rn = 1 AND NOT ol AND patient_id IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL
+"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "fk_flag": FK_FLAG_SQL,
@@ -209,4 +267,6 @@ REFERENCE_SQL = {
     "duplicates_remove_except_first": DUPLICATES_REMOVE_EXCEPT_FIRST_SQL,
     "fd_flag": FD_FLAG_SQL,
     "fd_error": FD_ERROR_SQL,
+    "clean_visits_default_actions": CLEAN_VISITS_DEFAULT_ACTIONS_SQL,
+    "clean_visits_remove_all": CLEAN_VISITS_REMOVE_ALL_SQL,
 }

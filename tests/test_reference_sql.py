@@ -14,7 +14,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
     same_multiset(got, cols, rows)
 
 
-@pytest.mark.parametrize("name", ["fk_flag", "outlier_flag", "null_flag", "fd_flag", "duplicates_flag_all"])
+@pytest.mark.parametrize("name", ["fk_flag", "outlier_flag", "null_flag", "fd_flag", "duplicates_flag_all",
+                                  "clean_visits_default_actions", "clean_visits_remove_all"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     folder = f"{data_dir}/odd"
     got = getattr(registry, name)(spark, folder)
