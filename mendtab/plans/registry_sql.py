@@ -247,6 +247,105 @@ FROM firsts
 WHERE rn = 1 AND NOT ol AND patient_id IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL
 """
 
+
+def _bounds(table: str, column: str, alias: str) -> str:
+    """CTEs {alias}0/{alias} with the Hampel interval lo/hi of one column (NaN as NULL)."""
+    x = f"CASE WHEN isnan({column}::DOUBLE) THEN NULL ELSE {column}::DOUBLE END"
+    return f"""{alias}0 AS (SELECT median(x) AS m FROM (SELECT {x} AS x FROM {table}) WHERE x IS NOT NULL),
+{alias} AS (SELECT m - 2 * 1.4826 * median(abs(x - m)) AS lo, m + 2 * 1.4826 * median(abs(x - m)) AS hi
+       FROM (SELECT {x} AS x FROM {table}), {alias}0 WHERE x IS NOT NULL GROUP BY m)"""
+
+
+CLEAN_VISITS_SET_NULL_THEN_FLAG_SQL = f"""
+WITH {_EDSS_BOUNDS},
+v AS (SELECT visit_id, patient_id, edss, CASE WHEN isnan(edss) THEN NULL ELSE edss END AS x, {_VISIT_DATES}
+      FROM visits),
+n AS (SELECT visit_id, patient_id,
+        CASE WHEN s > TIMESTAMP '2025-01-01' THEN NULL ELSE s END AS s2,
+        CASE WHEN e > TIMESTAMP '2025-01-01' THEN NULL ELSE e END AS e2,
+        CASE WHEN x < lo OR x > hi THEN NULL ELSE edss END AS edss2,
+        CASE WHEN x < lo OR x > hi THEN NULL ELSE x END AS x2
+      FROM v, b)
+SELECT visit_id, strftime(s2, '%Y-%m-%d') AS start_date, strftime(e2, '%Y-%m-%d') AS end_date, edss2 AS edss,
+  patient_id IS NULL OR s2 IS NULL OR e2 IS NULL OR x2 IS NULL AS NULL_FLAG,
+  CASE WHEN patient_id IS NULL THEN 'patient_id is NULL;' ELSE '' END ||
+  CASE WHEN s2 IS NULL THEN 'start_date is NULL;' ELSE '' END ||
+  CASE WHEN e2 IS NULL THEN 'end_date is NULL;' ELSE '' END ||
+  CASE WHEN x2 IS NULL THEN 'edss is NULL;' ELSE '' END AS NULL_FLAG_INFO
+FROM n
+"""
+
+DUPLICATES_FLAG_EXCEPT_FIRST_SQL = """
+SELECT * EXCLUDE (rn), rn > 1 AS DUPLICATE_FLAG,
+  CASE WHEN rn > 1 THEN 'combination of columns [''visit_id''] is not unique;' ELSE '' END AS DUPLICATE_FLAG_MESSAGE
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY visit_id
+        -- Earliest received first; remaining ties by the whole row, NULLs first.
+        ORDER BY received_at ASC, visit_id ASC, patient_id ASC NULLS FIRST, center_id ASC NULLS FIRST,
+                 start_date ASC NULLS FIRST, end_date ASC NULLS FIRST, zip ASC NULLS FIRST, city ASC NULLS FIRST,
+                 edss ASC NULLS FIRST, weight_kg ASC NULLS FIRST, treatment ASC NULLS FIRST,
+                 relapse_since_last ASC NULLS FIRST, notes ASC NULLS FIRST) AS rn
+      FROM visits)
+"""
+
+DUPLICATES_REMOVE_ALL_SQL = """
+WITH s1 AS (SELECT * EXCLUDE (n1) FROM (SELECT *, count(*) OVER (PARTITION BY visit_id) AS n1 FROM visits) WHERE n1 = 1),
+c2 AS (SELECT *, count(*) OVER (PARTITION BY patient_id, try_strptime(trim(start_date), '%d/%m/%Y')) AS n2 FROM s1)
+SELECT * EXCLUDE (n2) FROM c2 WHERE n2 = 1
+"""
+
+OUTLIER_SET_NULL_SQL = f"""
+WITH {_bounds("mri_scans", "t2_lesions", "bt")}, {_bounds("mri_scans", "brain_volume_ml", "bb")}
+SELECT scan_id, patient_id, visit_id, scan_date, field_strength, scanner,
+  CASE WHEN t2_lesions < bt.lo OR t2_lesions > bt.hi THEN NULL ELSE t2_lesions END AS t2_lesions, gd_lesions,
+  CASE WHEN NOT isnan(brain_volume_ml) AND (brain_volume_ml < bb.lo OR brain_volume_ml > bb.hi) THEN NULL
+       ELSE brain_volume_ml END AS brain_volume_ml
+FROM mri_scans, bt, bb
+"""
+
+OUTLIER_REMOVE_SQL = f"""
+WITH {_bounds("relapses", "edss_change", "b")}
+SELECT relapses.* FROM relapses, b
+WHERE NOT coalesce(NOT isnan(edss_change) AND (edss_change < lo OR edss_change > hi), false)
+"""
+
+DATE_OUTLIER_FLAG_SQL = """
+WITH v AS (SELECT visit_id, try_strptime(trim(end_date), '%d/%m/%Y')::DATE AS d FROM visits),
+m0 AS (SELECT median(date_diff('day', DATE '1970-01-01', d)) AS m FROM v WHERE d IS NOT NULL),
+m1 AS (SELECT m, median(abs(date_diff('day', DATE '1970-01-01', d) - m)) AS mad FROM v, m0 WHERE d IS NOT NULL GROUP BY m),
+b AS (SELECT DATE '1970-01-01' + CAST(floor(m - 2 * 1.4826 * mad) AS INTEGER) AS lo,
+             DATE '1970-01-01' + CAST(floor(m + 2 * 1.4826 * mad) AS INTEGER) AS hi FROM m1)
+SELECT visit_id, d AS end_date, coalesce(d < lo OR d > hi, false) AS OUTLIER_FLAG,
+  CASE WHEN coalesce(d < lo OR d > hi, false)
+       THEN 'end_date < ' || strftime(lo, '%Y-%m-%d') || ' or end_date > ' || strftime(hi, '%Y-%m-%d') || ';'
+       ELSE '' END AS OUTLIER_FLAG_INFO
+FROM v, b
+"""
+
+FORMAT_DATES_SQL = """
+SELECT relapse_id, strftime(try_strptime(trim(onset_date), '%m/%d/%Y'), '%d %B %Y') AS onset_date,
+       strftime(try_strptime(trim(recovery_date), '%m/%d/%Y'), '%d %B %Y') AS recovery_date
+FROM relapses
+"""
+
+FD_REMOVE_SQL = """
+WITH g AS (
+  SELECT patient_id, onset_date FROM relapses
+  WHERE patient_id IS NOT NULL AND onset_date IS NOT NULL
+  GROUP BY patient_id, onset_date
+  HAVING count(DISTINCT severity) > 1 OR count(DISTINCT steroids) > 1)
+SELECT r.* FROM relapses r
+WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.patient_id = r.patient_id AND g.onset_date = r.onset_date)
+"""
+
+DUPLICATE_KEY_REPORT_SQL = """
+WITH r AS (SELECT *, try_strptime(trim(onset_date), '%m/%d/%Y')::DATE AS o FROM relapses)
+SELECT patient_id, o AS onset_date, count(*) AS n_rows,
+  count(DISTINCT (patient_id, onset_date, recovery_date, severity, steroids, hospitalized, edss_change)) AS n_versions,
+  list(relapse_id ORDER BY relapse_id) AS relapse_ids
+FROM r GROUP BY patient_id, o HAVING count(*) >= 2
+"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "fk_flag": FK_FLAG_SQL,
@@ -269,4 +368,13 @@ REFERENCE_SQL = {
     "fd_error": FD_ERROR_SQL,
     "clean_visits_default_actions": CLEAN_VISITS_DEFAULT_ACTIONS_SQL,
     "clean_visits_remove_all": CLEAN_VISITS_REMOVE_ALL_SQL,
+    "clean_visits_set_null_then_flag": CLEAN_VISITS_SET_NULL_THEN_FLAG_SQL,
+    "duplicates_flag_except_first": DUPLICATES_FLAG_EXCEPT_FIRST_SQL,
+    "duplicates_remove_all": DUPLICATES_REMOVE_ALL_SQL,
+    "outlier_set_null": OUTLIER_SET_NULL_SQL,
+    "outlier_remove": OUTLIER_REMOVE_SQL,
+    "date_outlier_flag": DATE_OUTLIER_FLAG_SQL,
+    "format_dates": FORMAT_DATES_SQL,
+    "fd_remove": FD_REMOVE_SQL,
+    "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
 }

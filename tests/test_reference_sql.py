@@ -15,7 +15,10 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["fk_flag", "outlier_flag", "null_flag", "fd_flag", "duplicates_flag_all",
-                                  "clean_visits_default_actions", "clean_visits_remove_all"])
+                                  "clean_visits_default_actions", "clean_visits_remove_all",
+                                  "clean_visits_set_null_then_flag", "duplicates_flag_except_first",
+                                  "duplicates_remove_all", "outlier_remove", "outlier_set_null", "date_outlier_flag",
+                                  "duplicate_key_report", "fd_remove", "center_quality_scorecard"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     folder = f"{data_dir}/odd"
     got = getattr(registry, name)(spark, folder)
