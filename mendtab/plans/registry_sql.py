@@ -346,6 +346,54 @@ SELECT patient_id, o AS onset_date, count(*) AS n_rows,
 FROM r GROUP BY patient_id, o HAVING count(*) >= 2
 """
 
+# Registry columns by storage: text (missing tokens apply), floating (NaN is missing) or other.
+REGISTRY_COLUMNS = {
+    "centers": [("center_id", "other"), ("center_code", "text"), ("center_name", "text"), ("city", "text"),
+                ("zip", "text"), ("country", "text"), ("opened_on", "text")],
+    "patients": [("patient_id", "other"), ("center_id", "other"), ("sex", "text"), ("birth_date", "text"),
+                 ("diagnosis_date", "text"), ("ms_course", "text"), ("smoker", "text"), ("height_cm", "double"),
+                 ("registered_at", "other")],
+    "visits": [("visit_id", "other"), ("patient_id", "other"), ("center_id", "other"), ("start_date", "text"),
+               ("end_date", "text"), ("zip", "text"), ("city", "text"), ("edss", "double"), ("weight_kg", "text"),
+               ("treatment", "text"), ("relapse_since_last", "text"), ("notes", "text"), ("received_at", "other")],
+    "relapses": [("relapse_id", "other"), ("patient_id", "other"), ("onset_date", "text"), ("recovery_date", "text"),
+                 ("severity", "text"), ("steroids", "text"), ("hospitalized", "other"), ("edss_change", "double")],
+    "treatments": [("treatment_id", "other"), ("patient_id", "other"), ("drug", "text"), ("route", "text"),
+                   ("dose_mg", "double"), ("start_date", "other"), ("stop_date", "other"), ("stop_reason", "text")],
+    "mri_scans": [("scan_id", "other"), ("patient_id", "other"), ("visit_id", "other"), ("scan_date", "text"),
+                  ("field_strength", "text"), ("scanner", "text"), ("t2_lesions", "other"), ("gd_lesions", "other"),
+                  ("brain_volume_ml", "double")],
+    "value_reviews": [("review_id", "other"), ("table_name", "text"), ("column_name", "text"), ("value", "text"),
+                      ("decision", "text"), ("new_value", "text"), ("reviewed_at", "other"), ("reviewer", "text")],
+}
+
+# Text read as missing, compared exactly.
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+    "NA", "NULL", "NaN", "None", "n/a", "nan", "null"])
+
+
+def _missing(column: str, storage: str) -> str:
+    if storage == "text":
+        return f"({column} IS NULL OR {column} IN ({_TOKENS}))"
+    if storage == "double":
+        return f"({column} IS NULL OR isnan({column}))"
+    return f"({column} IS NULL)"
+
+
+PROFILE_MISSING_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows,
+       count(*) FILTER (WHERE {_missing(c, k)}) AS n_missing,
+       CASE WHEN count(*) = 0 THEN NULL ELSE round(100.0 * count(*) FILTER (WHERE {_missing(c, k)}) / count(*), 4) END
+         AS pct_missing
+FROM {t}"""
+    for t, cols in REGISTRY_COLUMNS.items() for c, k in cols)
+
+UNIQUE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct
+FROM {t} WHERE NOT {_missing(c, k)} HAVING count(*) > 0 AND count(*) = count(DISTINCT {c})"""
+    for t, cols in REGISTRY_COLUMNS.items() for c, k in cols)
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "fk_flag": FK_FLAG_SQL,
@@ -377,4 +425,6 @@ REFERENCE_SQL = {
     "format_dates": FORMAT_DATES_SQL,
     "fd_remove": FD_REMOVE_SQL,
     "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
+    "profile_missing": PROFILE_MISSING_SQL,
+    "unique_columns": UNIQUE_COLUMNS_SQL,
 }

@@ -18,7 +18,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
                                   "clean_visits_default_actions", "clean_visits_remove_all",
                                   "clean_visits_set_null_then_flag", "duplicates_flag_except_first",
                                   "duplicates_remove_all", "outlier_remove", "outlier_set_null", "date_outlier_flag",
-                                  "duplicate_key_report", "fd_remove", "center_quality_scorecard"])
+                                  "duplicate_key_report", "fd_remove", "center_quality_scorecard",
+                                  "profile_missing", "unique_columns"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     folder = f"{data_dir}/odd"
     got = getattr(registry, name)(spark, folder)
