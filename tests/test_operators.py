@@ -129,8 +129,9 @@ def test_keys_and_bigrams(spark):
 def test_csv_round_trip_keeps_empty_strings_nulls_and_quotes(spark, tmp_path):
     from mendtab.sources.csv import read_csv_back, write_csv
     # Made-up values for the test: commas, quotes, accents, an empty string and NULL.
-    rows = [(1, "", None, 'a,b "q" é', float("nan")), (2, None, "x", "line", 1.5)]
+    rows = [(1, "", None, 'a,b "q" é', float("nan")), (2, None, " x ", " ", 1.5)]
     df = spark.createDataFrame(rows, "id bigint, a string, b string, c string, d double")
     back = read_csv_back(spark, write_csv(df, str(tmp_path / "out")), df.schema).orderBy("id").collect()
     assert back[0]["a"] == "" and back[0]["b"] is None and back[0]["c"] == 'a,b "q" é'
     assert math.isnan(back[0]["d"]) and back[1]["a"] is None
+    assert back[1]["b"] == " x " and back[1]["c"] == " "
