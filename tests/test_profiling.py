@@ -42,3 +42,30 @@ def test_numeric_profile_reads_text_numbers(spark, sf001):
     z = rows["zip"]
     assert (z["min"], z["max"]) == (m[0], m[1])
     assert abs(z["mean"] - m[2]) < 1e-9 and z["median"] == m[3]
+
+
+def test_discovered_dependencies_match_brute_force(spark, sf001):
+    import duckdb
+    from itertools import permutations
+    from mendtab.operators.discover import discover_fds
+    tables = read_table_set(spark, sf001, ["centers", "relapses", "treatments"])
+    facts = P.tables_facts(tables)
+    got = {(r["table_name"], r["lhs"][0], r["rhs"], r["n_rows"], r["n_violating"])
+           for r in discover_fds(tables, facts).collect()}
+    expected = set()
+    for name in tables:
+        cols = [f for f in facts if f.table_name == name and f.kind not in ("boolean", "empty")]
+        for lf, rf in permutations(cols, 2):
+            def text(f):
+                c = f.column_name
+                if f.dtype.typeName() == "double":
+                    return f"CASE WHEN isnan({c}) THEN NULL ELSE CAST({c} AS VARCHAR) END"
+                return f"CAST({c} AS VARCHAR)"
+            n, v, biggest = duckdb.sql(f"""
+                WITH rows AS (SELECT {text(lf)} AS l, {text(rf)} AS r FROM '{sf001}/{name}.parquet'),
+                pc AS (SELECT l, r, count(*) AS n FROM rows WHERE l IS NOT NULL AND r IS NOT NULL GROUP BY l, r),
+                g AS (SELECT l, sum(n) AS size, max(n) AS top FROM pc GROUP BY l)
+                SELECT sum(size), sum(size - top), max(size) FROM g""").fetchall()[0]
+            if n and biggest >= 2 and 10 * v < n:
+                expected.add((name, lf.column_name, rf.column_name, int(n), int(v)))
+    assert got == expected
