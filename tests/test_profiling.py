@@ -69,3 +69,46 @@ def test_discovered_dependencies_match_brute_force(spark, sf001):
             if n and biggest >= 2 and 10 * v < n:
                 expected.add((name, lf.column_name, rf.column_name, int(n), int(v)))
     assert got == expected
+
+
+def test_discovered_foreign_keys_match_brute_force(spark, sf001):
+    import duckdb
+    from mendtab.functions.missing import MISSING_TOKENS
+    from mendtab.operators.discover import discover_foreign_keys, key_family
+    tables = read_table_set(spark, sf001)
+    facts = P.tables_facts(tables)
+    got = {(r["type"], r["from_table"], r["from_column"], r["to_table"], r["to_column"], r["n_distinct"], r["n_matched"])
+           for r in discover_foreign_keys(tables, facts).collect()}
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    con = duckdb.connect()
+
+    def values(f):
+        c, src = f.column_name, f"'{sf001}/{f.table_name}.parquet'"
+        if f.is_text:
+            v = f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END"
+            if f.kind == "numeric":
+                v = f"CAST(CAST({v} AS {'BIGINT' if f.number_family == 'integral' else 'DOUBLE'}) AS VARCHAR)"
+        elif f.dtype.typeName() == "double":
+            v = f"CASE WHEN isnan({c}) THEN NULL ELSE CAST({c} AS VARCHAR) END"
+        else:
+            v = f"CAST({c} AS VARCHAR)"
+        return f"SELECT {v} AS v FROM {src}"
+
+    cols = [f for f in facts if key_family(f)]
+    stats = {}
+    for f in cols:
+        stats[(f.table_name, f.column_name)] = con.sql(f"SELECT count(v), count(DISTINCT v) FROM ({values(f)})").fetchall()[0]
+    expected = set()
+    for child in cols:
+        for parent in cols:
+            if child.table_name == parent.table_name or key_family(child) != key_family(parent):
+                continue
+            ps, cs = stats[(parent.table_name, parent.column_name)], stats[(child.table_name, child.column_name)]
+            if ps[0] == 0 or ps[0] != ps[1] or cs[0] == 0:
+                continue
+            nd, nm = con.sql(f"""SELECT count(*), count(*) FILTER (WHERE v IN (SELECT v FROM ({values(parent)})))
+                                 FROM (SELECT DISTINCT v FROM ({values(child)}) WHERE v IS NOT NULL)""").fetchall()[0]
+            if 100 * nm >= 90 * nd:
+                expected.add((key_family(child), child.table_name, child.column_name, parent.table_name,
+                              parent.column_name, nd, nm))
+    assert got == expected
