@@ -112,3 +112,52 @@ def test_discovered_foreign_keys_match_brute_force(spark, sf001):
                 expected.add((key_family(child), child.table_name, child.column_name, parent.table_name,
                               parent.column_name, nd, nm))
     assert got == expected
+
+
+_SHARED = ["%Y-%m-%d", "%Y/%m/%d", "%d %b %Y", "%d %B %Y", "%b %d, %Y", "%B %d, %Y"]
+_FAMILY_FORMATS = {
+    "compact": ["%d%b%Y"],
+    "day_first": ["%d/%m/%Y", "%d-%m-%Y", "%d.%m.%Y"] + _SHARED,
+    "month_first": ["%m/%d/%Y", "%m-%d-%Y", "%m.%d.%Y"] + _SHARED,
+}
+
+
+def _duck_typed(f):
+    from mendtab.functions.missing import MISSING_TOKENS
+    c = f.column_name
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    if f.is_text:
+        v = f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END"
+        if f.kind == "numeric":
+            return f"CAST({v} AS DOUBLE)"
+        fmts = [x + t for x in _FAMILY_FORMATS[f.family] for t in ("", " %H:%M", " %H:%M:%S")]
+        return "try_strptime(trim(" + v + "), [" + ", ".join(f"'{x}'" for x in fmts) + "])"
+    if f.dtype.typeName() == "double":
+        return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+    return c
+
+
+def test_discovered_orderings_match_brute_force(spark, sf001):
+    import duckdb
+    from itertools import combinations
+    from mendtab.operators.discover import discover_order_constraints
+    tables = read_table_set(spark, sf001)
+    facts = P.tables_facts(tables)
+    got = {(r["table_name"], r["small_column"], r["big_column"], r["n_rows"], r["n_valid"])
+           for r in discover_order_constraints(tables, facts).collect()}
+    expected = set()
+    for name in tables:
+        for kind in ("date", "numeric"):
+            cols = [f for f in facts if f.table_name == name and f.kind == kind]
+            for a, b in combinations(cols, 2):
+                n, ab, ba = duckdb.sql(f"""
+                    SELECT count(*), count(*) FILTER (WHERE x <= y), count(*) FILTER (WHERE y <= x)
+                    FROM (SELECT {_duck_typed(a)} AS x, {_duck_typed(b)} AS y FROM '{sf001}/{name}.parquet')
+                    WHERE x IS NOT NULL AND y IS NOT NULL""").fetchall()[0]
+                if not n:
+                    continue
+                if 100 * ab >= 75 * n:
+                    expected.add((name, a.column_name, b.column_name, n, ab))
+                elif 100 * ba >= 75 * n:
+                    expected.add((name, b.column_name, a.column_name, n, ba))
+    assert got == expected
