@@ -161,3 +161,28 @@ def test_discovered_orderings_match_brute_force(spark, sf001):
                 elif 100 * ba >= 75 * n:
                     expected.add((name, b.column_name, a.column_name, n, ba))
     assert got == expected
+
+
+def test_outlier_bounds_match_duckdb_medians(spark, sf001):
+    import math
+    import duckdb
+    from mendtab.operators.outliers import date_bounds, numeric_bounds
+    tables = read_table_set(spark, sf001)
+    facts = P.tables_facts(tables)
+    by_col = {(f.table_name, f.column_name): f for f in facts}
+    for r in numeric_bounds(tables, facts):
+        f = by_col[(r["table_name"], r["column_name"])]
+        m, mad = duckdb.sql(f"""
+            WITH v AS (SELECT CAST({_duck_typed(f)} AS DOUBLE) AS x FROM '{sf001}/{f.table_name}.parquet'),
+            m AS (SELECT median(x) AS m FROM v WHERE x IS NOT NULL)
+            SELECT m, median(abs(x - m)) FROM v, m WHERE x IS NOT NULL GROUP BY m""").fetchall()[0]
+        assert math.isclose(r["median"], m, rel_tol=1e-12, abs_tol=1e-9), (r, m)
+        assert math.isclose(r["mad"], mad, rel_tol=1e-12, abs_tol=1e-9), (r, mad)
+    for r in date_bounds(tables, facts):
+        f = by_col[(r["table_name"], r["column_name"])]
+        m, mad = duckdb.sql(f"""
+            WITH v AS (SELECT date_diff('day', DATE '1970-01-01', CAST({_duck_typed(f)} AS DATE)) AS x
+                       FROM '{sf001}/{f.table_name}.parquet'),
+            m AS (SELECT median(x) AS m FROM v WHERE x IS NOT NULL)
+            SELECT m, median(abs(x - m)) FROM v, m WHERE x IS NOT NULL GROUP BY m""").fetchall()[0]
+        assert (r["median"], r["mad"]) == (m, mad), (r, m, mad)
