@@ -71,3 +71,56 @@ def test_signatures_use_twelve_different_hashes(spark):
     sig = df.select(minhash(bigrams(F.col("k"))).alias("s")).collect()
     assert len(sig[0]["s"]) == 12 and len(set(sig[0]["s"])) > 1
     assert sig[0]["s"] == sig[1]["s"] and sig[0]["s"] != sig[2]["s"]
+
+
+def _naive_linkage(values, grams, cut=0.35):
+    """Average linkage recomputing every mean from the members, for comparison."""
+    def dist(a, b):
+        ga, gb = grams[a], grams[b]
+        return 1 - len(ga & gb) / len(ga | gb)
+    groups = [[v] for v in sorted(values)]
+    while len(groups) > 1:
+        best = None
+        for i in range(len(groups)):
+            for j in range(i + 1, len(groups)):
+                d = sum(dist(a, b) for a in groups[i] for b in groups[j]) / (len(groups[i]) * len(groups[j]))
+                key = (round(d, 12), min(groups[i]), min(groups[j]))
+                if best is None or key < best[0]:
+                    best = (key, i, j)
+        if not best[0][0] < cut - 1e-12:
+            break
+        _, i, j = best
+        groups[i] = sorted(groups[i] + groups[j])
+        del groups[j]
+        groups.sort(key=min)
+    return [g for g in groups if len(g) > 1]
+
+
+def test_clusters_match_naive_average_linkage(spark, sf001):
+    from itertools import combinations
+    shingles = _shingles(spark, sf001)
+    rows = shingles.collect()
+    grams = {(r["column_name"], r["value"]): set(r["grams"]) for r in rows}
+    blocks = {}
+    for r in C.similarity_blocks(shingles).collect():
+        blocks.setdefault((r["column_name"], r["block_id"]), []).append(r["value"])
+    expected = {}
+    for (col, _), members in blocks.items():
+        g = {v: grams[(col, v)] for v in members}
+        for cluster in _naive_linkage(members, g):
+            pairs = list(combinations(cluster, 2))
+            mean = sum(1 - len(g[a] & g[b]) / len(g[a] | g[b]) for a, b in pairs) / len(pairs)
+            for v in cluster:
+                expected[(col, v)] = (min(cluster), round(mean, 4))
+    dictionary = C.value_dictionary(C.column_values([("visits", "city", read_table(spark, sf001, "visits")),
+                                                     ("visits", "treatment", read_table(spark, sf001, "visits"))]))
+    summary = C.cluster_summary(dictionary, C.cluster_values(shingles)).collect()
+    got = {(r["column_name"], r["value"]): (r["cluster_id"], r["distance"]) for r in summary}
+    assert got == expected
+    counts = {(r["column_name"], r["value"]): r["n_rows"] for r in dictionary.collect()}
+    for r in summary:
+        members = [v for (c, v), (cid, _) in expected.items() if c == r["column_name"] and cid == r["cluster_id"]]
+        top = max(members, key=lambda v: (counts[(r["column_name"], v)], [-ord(ch) for ch in v]))
+        assert r["canonical"] == top
+        total = sum(counts[(r["column_name"], v)] for v in members)
+        assert r["dominance"] == round(100.0 * counts[(r["column_name"], top)] / total, 2)
