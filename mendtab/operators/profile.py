@@ -407,11 +407,11 @@ def distinct_counts_approx(tables: dict[str, DataFrame], lg_k: int = 14, exact_b
             estimates[(name, f.column_name)] = float(est or 0)
     small = {k for k, est in estimates.items() if est < exact_below}
     if small:
+        # Columns without any present value have no row in the exact counts: their count is 0.
+        for k in small:
+            estimates[k] = 0.0
         exact = distinct_value_stats(tables, facts, keep=lambda f: (f.table_name, f.column_name) in small)
         for r in exact.collect():
             estimates[(r["table_name"], r["column_name"])] = float(r["n_distinct"])
-        for k in small:
-            if k not in {(r["table_name"], r["column_name"]) for r in exact.collect()}:
-                estimates[k] = 0.0
     rows = [(f.table_name, f.column_name, estimates[(f.table_name, f.column_name)]) for f in facts]
     return _frame(spark, rows, APPROX_SCHEMA)

@@ -186,3 +186,19 @@ def test_outlier_bounds_match_duckdb_medians(spark, sf001):
             m AS (SELECT median(x) AS m FROM v WHERE x IS NOT NULL)
             SELECT m, median(abs(x - m)) FROM v, m WHERE x IS NOT NULL GROUP BY m""").fetchall()[0]
         assert (r["median"], r["mad"]) == (m, mad), (r, m, mad)
+
+
+def test_distinct_estimates_within_five_percent(spark, sf001):
+    import duckdb
+    from mendtab.plans.registry_sql import REGISTRY_COLUMNS, _missing
+    got = {(r["table_name"], r["column_name"]): r["n_distinct_est"]
+           for r in P.distinct_counts_approx(read_table_set(spark, sf001)).collect()}
+    for table, cols in REGISTRY_COLUMNS.items():
+        for col, storage in cols:
+            exact = duckdb.sql(f"SELECT count(DISTINCT {col}) FROM '{sf001}/{table}.parquet' "
+                               f"WHERE NOT {_missing(col, storage)}").fetchall()[0][0]
+            est = got[(table, col)]
+            if exact < 100:
+                assert est == exact, (table, col, est, exact)
+            else:
+                assert abs(est - exact) <= 0.05 * exact, (table, col, est, exact)
