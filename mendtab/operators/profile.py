@@ -66,21 +66,30 @@ def _short(v: Column) -> Column:
     return F.when(F.length(v) <= MAX_PROBED_TEXT, v)
 
 
-def _text_facts(df: DataFrame, text_cols: list[tuple[int, str, T.DataType]]) -> dict[int, dict]:
-    """Counts for all text columns of a table, probing each distinct short value once.
-
-    The text columns are unpivoted to ``(column, value)`` rows and reduced to distinct values with
-    their row counts (combined map-side). The probes (boolean token, number, date layouts) then
-    run once per distinct value and are summed with the counts, so repeated values such as dates
-    cost nothing extra. Text longer than MAX_PROBED_TEXT only counts as present.
+def _text_facts(parts: list[tuple[int, DataFrame, list[tuple[int, str, T.DataType]]]]) -> dict[tuple, dict]:
+    """Counts for the text columns of several tables in one job, probing each distinct value once.
+
+    ``parts`` holds ``(table index, frame, [(column index, name, type)])``. All text columns are
+    unpivoted to ``(table, column, value)`` rows (one query for all tables, so the probe expression
+    is compiled once) and reduced to distinct values with their row counts, combined map-side. The
+    probes (boolean token, number, date layouts) run once per distinct value and are summed with
+    the counts, so repeated values such as dates cost nothing extra. Text longer than
+    MAX_PROBED_TEXT only counts as present.
     """
-    if not text_cols:
+    longs = []
+    for ti, df, text_cols in parts:
+        if not text_cols:
+            continue
+        items = F.array(*[F.struct(F.lit(i).alias("ci"), present(F.col(f"`{name}`"), dt).isNotNull().alias("p"),
+                                   _short(present(F.col(f"`{name}`"), dt)).alias("v"))
+                          for i, name, dt in text_cols])
+        longs.append(df.select(F.lit(ti).alias("ti"), F.inline(items)))
+    if not longs:
         return {}
-    items = F.array(*[F.struct(F.lit(i).alias("ci"), present(F.col(f"`{name}`"), dt).isNotNull().alias("p"),
-                               _short(present(F.col(f"`{name}`"), dt)).alias("v"))
-                      for i, name, dt in text_cols])
-    distinct = (df.select(F.inline(items)).where(F.col("p"))
-                .groupBy("ci", "v").agg(F.count(F.lit(1)).alias("n")))
+    long_df = longs[0]
+    for other in longs[1:]:
+        long_df = long_df.unionByName(other)
+    distinct = long_df.where(F.col("p")).groupBy("ti", "ci", "v").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("v")
     n = F.col("n")
     t = F.trim(v)
@@ -98,12 +107,12 @@ def _text_facts(df: DataFrame, text_cols: list[tuple[int, str, T.DataType]]) ->
             weighted(is_dec).alias("n_num"), F.min(x).alias("min"), F.max(x).alias("max"),
             (F.sum(x * n) / F.sum(F.when(x.isNotNull(), n))).alias("mean")]
     aggs += [weighted(short & D.parse_family(t, fam).isNotNull()).alias(f"date_{fam}") for fam in D.FAMILY_ORDER]
-    rows = distinct.groupBy("ci").agg(*aggs).collect()
-    return {r["ci"]: r.asDict() for r in rows}
+    rows = distinct.groupBy("ti", "ci").agg(*aggs).collect()
+    return {(r["ti"], r["ci"]): r.asDict() for r in rows}
 
 
-def table_facts(name: str, df: DataFrame) -> list[ColumnFacts]:
-    """Scan a table and decide the kind of every column (two jobs: wide counts, long text probes)."""
+def _wide_facts(name: str, df: DataFrame) -> tuple[list[ColumnFacts], list[tuple[int, str, T.DataType]]]:
+    """Row count and the figures of non-text columns in one aggregation; lists the text columns."""
     facts = [ColumnFacts(name, f.name, i + 1, f.dataType) for i, f in enumerate(df.schema.fields)]
     aggs: list[Column] = [F.count(F.lit(1))]
     layout: list[tuple[ColumnFacts, list[str]]] = []
@@ -125,22 +134,43 @@ def table_facts(name: str, df: DataFrame) -> list[ColumnFacts]:
         layout.append((cf, [p[0] for p in parts]))
         aggs += [p[1] for p in parts]
     values = list(df.agg(*aggs).first())
-    text = _text_facts(df, text_cols)
-    n_rows = values[0]
     pos = 1
-    for i, (cf, names) in enumerate(layout):
-        cf.n_rows = n_rows
+    for cf, names in layout:
+        cf.n_rows = values[0]
         for nm in names:
             setattr(cf, nm, values[pos])
             pos += 1
-        if is_text(cf.dtype):
-            r = text.get(i)
-            if r:
-                for nm in ["n_present", "n_true", "n_false", "n_int", "n_num", "min", "max", "mean"]:
-                    setattr(cf, nm, r[nm])
-                cf.family_counts = {fam: r[f"date_{fam}"] for fam in D.FAMILY_ORDER}
-        _decide_kind(cf)
-    return facts
+    return facts, text_cols
+
+
+def tables_facts(tables: dict[str, DataFrame]) -> list[ColumnFacts]:
+    """Decide the kind of every column of every table.
+
+    One small aggregation per table for the non-text columns, and one job for the text columns of
+    all tables together.
+    """
+    per_table = []
+    for ti, (name, df) in enumerate(tables.items()):
+        facts, text_cols = _wide_facts(name, df)
+        per_table.append((ti, df, text_cols, facts))
+    text = _text_facts([(ti, df, cols) for ti, df, cols, _ in per_table])
+    out: list[ColumnFacts] = []
+    for ti, _, _, facts in per_table:
+        for i, cf in enumerate(facts):
+            if is_text(cf.dtype):
+                r = text.get((ti, i))
+                if r:
+                    for nm in ["n_present", "n_true", "n_false", "n_int", "n_num", "min", "max", "mean"]:
+                        setattr(cf, nm, r[nm])
+                    cf.family_counts = {fam: r[f"date_{fam}"] for fam in D.FAMILY_ORDER}
+            _decide_kind(cf)
+        out += facts
+    return out
+
+
+def table_facts(name: str, df: DataFrame) -> list[ColumnFacts]:
+    """Decide the kind of every column of one table."""
+    return tables_facts({name: df})
 
 
 def _decide_kind(cf: ColumnFacts) -> None:
@@ -178,13 +208,6 @@ def accepted_family(counts: dict, n_present: int, threshold_pct: int = 90) -> st
     return None
 
 
-def tables_facts(tables: dict[str, DataFrame]) -> list[ColumnFacts]:
-    out: list[ColumnFacts] = []
-    for name, df in tables.items():
-        out += table_facts(name, df)
-    return out
-
-
 def typed_value(cf: ColumnFacts, prefix: str = "") -> Column:
     """The column's present value in its working type.
 
