@@ -2,7 +2,7 @@
 
 Work is on distinct values, never rows. Values with identical bigram sets are collapsed before
 pairing. Similar pairs come from an exact prefix-filter self-join on rare bigrams (or, for very
-large dictionaries, MinHash bands), components from iterative label propagation with checkpoints,
+large dictionaries, MinHash bands), components from repeated relinking to smaller nodes,
 and average-linkage clusters from a grouped pandas function per component.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from mendtab.functions.text import SIGNATURE_LENGTH, bigrams, jaccard, minhash, norm_key
 from mendtab.operators import linkage
+from mendtab.operators.components import connected_components
 from mendtab.operators.linkage import cluster_block
 from mendtab.session import ensure_checkpoint_dir
 
@@ -130,37 +131,6 @@ def similar_pairs(shingles: DataFrame, approximate: bool = False) -> DataFrame:
     return _expand_pairs(set_pairs, shingles)
 
 
-def connected_components(edges: DataFrame, keys: list[str], max_rounds: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
-    """Label each node with the smallest node of its component: ``(keys..., node, label)``.
-
-    ``edges`` has ``keys..., a, b``. Labels spread by a join and a grouped ``min`` per round until
-    no label changes; the lineage is cut with a checkpoint every few rounds.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = (edges.select(*keys, F.col("a").alias("src"), F.col("b").alias("dst"))
-            .unionByName(edges.select(*keys, F.col("b").alias("src"), F.col("a").alias("dst")))).persist()
-    labels = (both.groupBy(*keys, F.col("src").alias("node"))
-              .agg(F.least(F.first("src"), F.min("dst")).alias("label")))
-    try:
-        for rnd in range(1, max_rounds + 1):
-            sent = (both.join(labels.select(*keys, F.col("node").alias("src"), F.col("label").alias("l")),
-                              [*keys, "src"])
-                    .groupBy(*keys, F.col("dst").alias("node")).agg(F.min("l").alias("incoming")))
-            nxt = (labels.join(sent, [*keys, "node"], "left")
-                   .select(*keys, "node", F.least("label", F.coalesce("incoming", "label")).alias("label"),
-                           (F.col("incoming") < F.col("label")).alias("changed")))
-            nxt = nxt.checkpoint() if rnd % checkpoint_every == 0 else nxt.persist()
-            changed = nxt.where(F.col("changed")).limit(1).count()
-            labels = nxt.drop("changed")
-            if not changed:
-                break
-        return labels.checkpoint()
-    finally:
-        both.unpersist()
-
-
 def similarity_blocks(shingles: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Connected components (two or more values) of the similar-pairs graph.
 

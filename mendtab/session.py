@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -54,10 +55,13 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, wiring it into the SparkContext.
 
-    Only when the session names none (a local test run) is a fresh local folder created.
+    Only a ``local`` session that names none (a test run) gets a fresh local folder; on a cluster
+    executors could not see it, so the setting is required there.
     """
     folder = checkpoint_folder(spark)
     if not folder:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = tempfile.mkdtemp(prefix="mendtab-ckpt-")
         spark.conf.set("spark.checkpoint.dir", folder)
     if spark.sparkContext.getCheckpointDir() is None:
