@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendtab.llm.line_dedup import dedup_lines
+from mendtab.llm.near_duplicates import group_near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +22,9 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that 10 or more of them share, as line counts and a digest of what stays."""
     kept = dedup_lines(_table(spark, folder, "documents"), min_docs=10)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80% of their word pairs; the smallest id of each group is kept."""
+    groups = group_near_duplicates(_table(spark, folder, "documents"), shingle_words=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
