@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ def map_batches(df: DataFrame, function: Callable[[dict[str, pa.Array]], dict],
 
     It returns a dict of the columns of ``schema`` (arrays or lists). Memory is bounded by a batch.
     """
+    # Python workers on this machine find the package where this process found it.
+    df.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     target = df.sparkSession.createDataFrame([], schema).schema
     names = target.names
 

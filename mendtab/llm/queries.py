@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mendtab.llm.line_dedup import dedup_lines
 from mendtab.llm.near_duplicates import group_near_duplicates
+from mendtab.llm.quality_rules import judge_quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +29,10 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80% of their word pairs; the smallest id of each group is kept."""
     groups = group_near_duplicates(_table(spark, folder, "documents"), shingle_words=2, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of all documents and whether quality rules learned from the labels keep them."""
+    judged = judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
