@@ -147,25 +147,27 @@ def _keep(text: bytes | None, common: list[bool]) -> tuple[int, int, bytes]:
     return len(lines), dropped, kept
 
 
-def _result(rows: list[tuple[int, int, bytes]], ids: pa.Array) -> dict:
+def _result(rows: list[tuple[int, int, bytes]], columns: dict[str, pa.Array]) -> dict:
     total, dropped, kept = zip(*rows, strict=True)
-    return {"doc_id": ids, "n_lines": list(total), "n_dropped": list(dropped),
-            "text": pa.array(kept, pa.binary()).cast(pa.string())}
+    return columns | {"n_lines": list(total), "n_dropped": list(dropped),
+                      "text": pa.array(kept, pa.binary()).cast(pa.string())}
 
 
-RESULT = "n_lines long, n_dropped long, text string"
+def _schema(docs: DataFrame) -> str:
+    own = {"n_lines": "long", "n_dropped": "long", "text": "string"}
+    rest = {f.name: f.dataType.simpleString() for f in docs.schema.fields if f.name not in own}
+    return ", ".join(f"`{name}` {kind}" for name, kind in (rest | own).items())
 
 
 def drop_common_lines(docs: DataFrame, index: LineIndex, max_sent_bytes: int = MAX_SENT_BYTES) -> DataFrame:
-    """Texts without their common lines: ``(doc_id, n_lines, n_dropped, text)``, a row for each row of ``docs``.
+    """``docs`` with common lines taken out of ``text``, and ``n_lines`` and ``n_dropped`` for each row.
 
-    ``n_lines`` counts the lines before; kept lines stay in order and unchanged. A NULL or empty text
+    Other columns stay; columns of those two names are replaced. ``n_lines`` counts the lines before; kept lines stay in order and unchanged. A NULL or empty text
     is one empty line and comes out empty. A text of common lines only also comes out empty.
     """
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {RESULT}"
     size = index.filters.agg(F.sum(F.length("data"))).first()[0] or 0
     if size > max_sent_bytes:
-        return _drop_by_join(docs, index, schema)
+        return _drop_by_join(docs, index)
     filters = _Filters({r.shard: bytes(r.data) for r in index.filters.collect()})
     sent = docs.sparkSession.sparkContext.broadcast(filters)
 
@@ -188,12 +190,12 @@ def drop_common_lines(docs: DataFrame, index: LineIndex, max_sent_bytes: int = M
         found = _arrays([k for own in keys for k in own])
         hits = iter(final.value.hits(found["low"], found["high"]).tolist())
         return _result([_keep(t, [bool(k) and next(hits) for k in own]) for t, own in zip(texts, keys, strict=True)],
-                       columns["doc_id"])
+                       columns)
 
-    return map_batches(docs.select("doc_id", "text"), drop, schema)
+    return map_batches(docs, drop, _schema(docs))
 
 
-def _drop_by_join(docs: DataFrame, index: LineIndex, schema: str) -> DataFrame:
+def _drop_by_join(docs: DataFrame, index: LineIndex) -> DataFrame:
     """The same result by a join of line keys with the exact table, for any number of common lines.
 
     Rows are matched by the digest of their text: equal texts lose the same lines.
@@ -202,28 +204,26 @@ def _drop_by_join(docs: DataFrame, index: LineIndex, schema: str) -> DataFrame:
         pairs = {(xxhash.xxh3_128_hexdigest(t or b""), k)
                  for t in columns["text"].cast(pa.binary()).to_pylist() for k in line_keys(t) if k}
         found = _arrays([k for _, k in pairs])
-        return {"digest": [d for d, _ in pairs], "low": pa.array(found["low"]), "high": pa.array(found["high"])}
+        return {"line_digest": [d for d, _ in pairs], "low": pa.array(found["low"]), "high": pa.array(found["high"])}
 
     def digest(columns: dict[str, pa.Array]) -> dict:
-        return columns | {"digest": [xxhash.xxh3_128_hexdigest(t or b"")
-                                     for t in columns["text"].cast(pa.binary()).to_pylist()]}
+        return columns | {"line_digest": [xxhash.xxh3_128_hexdigest(t or b"")
+                                          for t in columns["text"].cast(pa.binary()).to_pylist()]}
 
     def drop(columns: dict[str, pa.Array]) -> dict:
         rows = []
-        for text, low, high in zip(*(columns[c].to_pylist() for c in ("text", "low", "high")), strict=True):
-            text = (text or "").encode()
-            common = set(zip(low or [], high or [], strict=True))
-            rows.append(_keep(text, [bool(k) and tuple(_arrays([k])[0].tolist()) in common for k in line_keys(text)]))
-        return _result(rows, columns["doc_id"])
+        for text, lost in zip(columns["text"].to_pylist(), columns["line_keys"].to_pylist(), strict=True):
+            data, common = (text or "").encode(), {(k["low"], k["high"]) for k in lost or []}
+            rows.append(_keep(data, [bool(k) and tuple(_arrays([k])[0].tolist()) in common for k in line_keys(data)]))
+        return _result(rows, columns)
 
     common = index.counts.where(F.col("n_docs") >= index.min_docs).select("low", "high")
-    held = map_batches(docs.select("text"), keys, "digest string, low long, high long").distinct()
-    lost = (held.join(common, ["low", "high"]).groupBy("digest")
-            .agg(F.collect_list(F.struct("low", "high")).alias("keys")))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    marked = map_batches(docs.select("doc_id", "text"), digest, f"doc_id {id_type}, text string, digest string")
-    return map_batches(marked.join(lost, "digest", "left").select("doc_id", "text", "keys.low", "keys.high"),
-                       drop, schema)
+    held = map_batches(docs.select("text"), keys, "line_digest string, low long, high long").distinct()
+    lost = (held.join(common, ["low", "high"]).groupBy("line_digest")
+            .agg(F.collect_list(F.struct("low", "high")).alias("line_keys")))
+    given = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    marked = map_batches(docs, digest, f"{given}, line_digest string")
+    return map_batches(marked.join(lost, "line_digest", "left"), drop, _schema(docs))
 
 
 def dedup_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
