@@ -30,6 +30,8 @@ BANDS, BAND_SIZE = 42, 6
 _EMPTY = np.uint64((1 << 64) - 1)
 #: Shingle codes are kept to 48 bits: two of a thousand shingles share one in 1 of 500 million texts.
 CODE_BYTES = 6
+#: Ids of candidates go to all tasks up to this number (some 100 MB), else texts are joined by a shuffle.
+MAX_SENT_IDS = 4_000_000
 
 
 def signatures(elements: np.ndarray, owner: np.ndarray, n_sets: int) -> np.ndarray:
@@ -82,25 +84,35 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 def describe(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, n_shingles, digest, codes, bands)``: each text's set, its digest and band keys.
+    """``(doc_id, n_shingles, digest, bands)``: the size of each text's set, its digest and band keys.
 
     A text without words has an empty set: no digest and no bands.
     """
     def run(columns: dict[str, pa.Array]) -> dict:
-        n, digest, codes, bands = [], [], [], []
+        n, digest, bands = [], [], []
         for sets, n_texts in _sets(columns["text"], shingle_words):
             sizes = np.array([len(s) for s in sets])
             owner = np.repeat(np.arange(n_texts), sizes)
             keys = band_keys(signatures(np.concatenate(sets), owner, n_texts)).view(np.int64)
-            packed = [_pack(s) for s in sets]
             n += sizes.tolist()
-            codes += packed
-            digest += [xxhash.xxh3_128_digest(p) if p else None for p in packed]
-            bands += [k if p else None for k, p in zip(keys, packed, strict=True)]
-        return {"doc_id": columns["doc_id"], "n_shingles": n, "digest": digest, "codes": codes, "bands": bands}
+            digest += [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
+            bands += [k if len(s) else None for k, s in zip(keys, sets, strict=True)]
+        return {"doc_id": columns["doc_id"], "n_shingles": n, "digest": digest, "bands": bands}
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run,
-                       "doc_id long, n_shingles long, digest binary, codes binary, bands array<long>")
+                       "doc_id long, n_shingles long, digest binary, bands array<long>")
+
+
+def _codes(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """``(doc_id, codes)``: the full shingle sets of the documents in ``ids``."""
+    def run(columns: dict[str, pa.Array]) -> dict:
+        return {"doc_id": columns["doc_id"],
+                "codes": [_pack(s) for sets, _ in _sets(columns["text"], shingle_words) for s in sets]}
+
+    if ids.count() <= MAX_SENT_IDS:
+        ids = F.broadcast(ids)
+    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+    return map_batches(chosen, run, "doc_id long, codes binary").where("length(codes) > 0")
 
 
 def _confirm(pairs: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
@@ -152,9 +164,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     banded = (keyed.where("doc_id = node").select("node", F.explode("bands").alias("key")))
     crowded = (banded.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("top"))
                .where("b < top").select("key", "b"))
-    members = banded.join(crowded, "key").select("key", F.col("node").alias("a"), "b").distinct().checkpoint()
-    codes = (table.select("doc_id", "codes").join(members.select(F.col("a").alias("doc_id")).distinct(), "doc_id")
-             .where("length(codes) > 0"))
+    members = banded.join(crowded, "key").select("key", F.col("node").alias("a"), "b").checkpoint()
+    codes = _codes(docs, members.select(F.col("a").alias("doc_id")).distinct(), shingle_words).checkpoint()
 
     leaders = members.where("a != b").select("a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
     nearest = leaders.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
