@@ -6,8 +6,8 @@ than independent hashes, and a text is done once every register holds a rank tha
 beat. Texts that agree in a band of registers are candidates.
 
 A group of near copies may hold a large part of all texts, so pairs within a band's bucket aren't
-listed. Each text is first compared with the smallest id of its buckets; only texts that this leaves
-in different groups are compared with each other. Every link is confirmed on the full sets.
+listed. Texts are first compared with one leader of each bucket, some times over with other leaders;
+only texts that this leaves in different groups are compared with each other. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -32,6 +33,8 @@ _EMPTY = np.uint64((1 << 64) - 1)
 CODE_BYTES = 6
 #: Ids of candidates go to all tasks up to this number (some 100 MB), else texts are joined by a shuffle.
 MAX_SENT_IDS = 4_000_000
+#: Members of a bucket in one block.
+BLOCK = 1000
 
 
 def signatures(elements: np.ndarray, owner: np.ndarray, n_sets: int) -> np.ndarray:
@@ -138,10 +141,54 @@ def _confirm(pairs: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
     return map_batches(full, run, "a long, b long")
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Those of ``pairs`` whose ends aren't in one group yet."""
-    return (pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
-            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one group yet: ``(key, a, label)``."""
+    placed = (members.join(groups.toDF("a", "label"), "a", "left")
+              .select("key", "a", F.coalesce("label", "a").alias("label")))
+    mixed = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return placed.join(mixed.select("key"), "key")
+
+
+def _with_leaders(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each member and its bucket's leader of this turn, a pseudo-random member, if their groups differ."""
+    order = F.xxhash64("a", "key", F.lit(turn))
+    leaders = placed.groupBy("key").agg(F.min_by(F.struct("a", "label"), order).alias("leader"))
+    return (placed.join(leaders, "key").where("label != leader.label")
+            .select(F.greatest("a", "leader.a").alias("a"), F.least("a", "leader.a").alias("b")).distinct())
+
+
+def _compare_rest(placed: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
+    """Links between all members of a bucket that are in different groups, one for each text and group.
+
+    A bucket's members are dealt to blocks, and each two blocks meet in one cell, where sets are compared
+    in place: no pair becomes a row, and no task gets more than two blocks of a bucket at once.
+    """
+    sizes = placed.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("a"), "blocks").cast("int").alias("own")
+    cells = (placed.join(sizes, "key").select("key", "a", "label", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "a", "label"))
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        ids, labels = cell["a"].to_numpy(), cell["label"].to_numpy()
+        sets = [_unpack(x) for x in cell["codes"]]
+        size = np.array([len(x) for x in sets])
+        names, number = np.unique(np.concatenate(sets), return_inverse=True)
+        starts, held = np.cumsum(size) - size, np.zeros(len(names), np.int64)
+        kinds, counts = np.unique(labels, return_counts=True)
+        found = []
+        # The largest group is only compared by the others.
+        for u in np.flatnonzero(labels != kinds[counts.argmax()]).tolist():
+            mine = number[starts[u]:starts[u] + size[u]]
+            held[mine] = 1
+            both = np.add.reduceat(held[number], starts)
+            held[mine] = 0
+            hits = np.flatnonzero((100 * both >= percent * (size[u] + size - both)) & (labels != labels[u]))
+            _, first = np.unique(labels[hits], return_index=True)
+            found += [(ids[u], v) for v in ids[hits[first]]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return (cells.join(codes.toDF("a", "codes"), "a").groupBy("key", "low", "high")
+            .applyInPandas(compare, "a long, b long").distinct())
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -171,17 +218,15 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     nearest = leaders.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
     links = _confirm(nearest, codes, percent).checkpoint()
     groups = connected_components(links).checkpoint()
-    links = links.unionByName(_confirm(_apart(leaders.select("a", "b"), groups), codes, percent)).checkpoint()
-    groups = connected_components(links).checkpoint()
-
-    # What is left: members of one bucket in different groups, none of them confirmed with its leader.
-    placed = (members.join(groups.toDF("a", "label"), "a", "left")
-              .select("key", "a", F.coalesce("label", "a").alias("label")))
-    mixed = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("key"), "key")
-    pairs = (placed.toDF("key", "a", "label_a").join(placed.toDF("key", "b", "label_b"), "key")
-             .where("a < b AND label_a != label_b").select("a", "b").distinct())
-    links = links.unionByName(_confirm(pairs, codes, percent)).checkpoint()
+    # Other leaders join what is left of large groups, until they find no more links.
+    turn = 0
+    while True:
+        more = _confirm(_with_leaders(_placed(members, groups), turn), codes, percent).checkpoint()
+        if more.isEmpty():
+            break
+        links, turn = links.unionByName(more), turn + 1
+        groups = connected_components(links).checkpoint()
+    links = links.unionByName(_compare_rest(_placed(members, groups), codes, percent))
     groups = connected_components(links)
 
     named = nodes.join(groups.toDF("node", "label"), "node", "left").select("digest", F.coalesce("label", "node").alias("component_id"))
