@@ -15,12 +15,14 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes handled at a time: NumPy's working arrays then stay near the processor's cache.
 SLICE_BYTES = 1 << 18
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: A-Z to a-z; all other bytes stay.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _BASE = 0x9E3779B97F4A7C15 | 1
 _ALL = (1 << 64) - 1
 
@@ -30,6 +32,8 @@ def map_batches(df: DataFrame, function: Callable[[dict[str, pa.Array]], dict],
 
     It returns a dict of the columns of ``schema`` (arrays or lists). Memory is bounded by a batch.
     """
+    if df.sparkSession.conf.get(_BATCH_ROWS) == "10000":  # Spark's default, too many for long texts
+        df.sparkSession.conf.set(_BATCH_ROWS, "2000")
     # Python workers on this machine find the package where this process found it.
     df.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     target = df.sparkSession.createDataFrame([], schema).schema
@@ -160,3 +164,14 @@ def per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=total[1:])
     return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def bounded_sample(df: DataFrame, most: int, *by: str) -> DataFrame:
+    """At most ``most`` rows of ``df``, those with the smallest hashes of the columns ``by``.
+
+    Rows are thinned out by their hash first, so no partition sends more than its share.
+    """
+    order, total = F.xxhash64(*by), df.count()
+    if total > 2 * most:
+        df = df.where(F.pmod(order, F.lit(total)) < 2 * most)
+    return df.orderBy(F.pmod(order, F.lit(max(1, total))), order, *by).limit(most)

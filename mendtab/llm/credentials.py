@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendtab.llm.columns import map_batches, raw, slices
+from mendtab.llm.columns import bounded_sample, map_batches, raw, slices
 from mendtab.session import scratch_path
 
 KINDS = ("assign", "access", "hex", "format")
@@ -104,13 +104,16 @@ class Automaton:
     arcs: list[dict[str, tuple[int, int]]]
     ends: list[int]
 
-    def score(self, value: str) -> float:
-        """The log-likelihood of a string for each of its characters."""
+    def score(self, value: str, shared: int = 1) -> float:
+        """The log-likelihood of a string for each of its characters.
+
+        Steps that fewer than ``shared`` learned strings took count as never seen.
+        """
         state, total = 0, 0.0
         for char in value:
             kind = char.translate(CLASSES)
             seen = self.ends[state] + sum(n for _, n in self.arcs[state].values())
-            if kind not in self.arcs[state]:
+            if self.arcs[state].get(kind, (0, 0))[1] < shared:
                 return -20.0
             state, n = self.arcs[state][kind][0], self.arcs[state][kind][1]
             total += math.log(n / seen / _WIDTH.get(kind, 1))
@@ -200,7 +203,7 @@ class Formats:
 
     def accepts(self, value: str) -> bool:
         best = max((a.score(value) for a, least in self.known if a.score(value) >= least), default=None)
-        return best is not None and best > self.other.score(value) + self.margin
+        return best is not None and best > self.other.score(value, shared=5) + self.margin
 
 
 def learn_formats(found: DataFrame, max_learned: int = MAX_LEARNED) -> Formats:
@@ -209,8 +212,8 @@ def learn_formats(found: DataFrame, max_learned: int = MAX_LEARNED) -> Formats:
     Each uses at most ``max_learned`` strings, those with the smallest hashes. The least score is what
     99 of 100 credentials of the kind reach.
     """
-    examples = {k: [r.value for r in found.where(F.col("kind") == k).select("value").distinct()
-                    .orderBy(F.xxhash64("value"), "value").limit(max_learned).collect()] for k in KINDS}
+    examples = {k: [r.value for r in bounded_sample(found.where(F.col("kind") == k).select("value").distinct(),
+                                                    max_learned, "value").collect()] for k in KINDS}
     for k, value in enumerate(examples["assign"]):
         match = ASSIGN.match(value)
         examples["assign"][k] = match[2] if match else value

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendtab.llm.columns import map_batches, raw
+from mendtab.llm.columns import bounded_sample, map_batches, raw
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -115,9 +115,9 @@ def train_on(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> ByteNetwo
 
     Uses the first 4,096 characters of at most ``max_labelled`` texts, those with the smallest hashes.
     """
-    rows = (labelled.where("lang IS NOT NULL AND length(text) > 0").select("lang", "text")
-            .orderBy(F.xxhash64("text"), "lang").limit(max_labelled)
-            .select("lang", F.substring("text", 1, 4096).alias("text")).toPandas())
+    usable = (labelled.where("lang IS NOT NULL AND length(text) > 0")
+              .select("lang", F.xxhash64("text").alias("digest"), F.substring("text", 1, 4096).alias("text")))
+    rows = bounded_sample(usable, max_labelled, "digest", "lang").toPandas()
     return train([t.encode() for t in rows["text"]], list(rows["lang"])) if len(rows) else None
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mendtab.llm.columns import Words, map_batches, per_text, raw, scramble, slices, words
+from mendtab.llm.columns import Words, bounded_sample, map_batches, per_text, raw, scramble, slices, words
 from mendtab.session import scratch_path
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -161,10 +161,9 @@ def learn_rules(labelled: DataFrame, min_precision: float = 0.95, min_hits: int
     be right for ``min_precision`` of the held-back texts that it covers, and find ``min_hits`` of them.
     """
     columns = [F.expr(v).cast("double").alias(k) for k, v in FEATURES.items()]
-    order = F.xxhash64("doc_id")
-    rows = (labelled.where("quality IS NOT NULL AND doc_id IS NOT NULL")
-            .select(order.alias("order"), F.col("quality").cast("int").alias("quality"), *columns)
-            .orderBy("order", *FEATURES).limit(max_labelled).toPandas())
+    usable = (labelled.where("quality IS NOT NULL AND doc_id IS NOT NULL")
+              .select("doc_id", F.col("quality").cast("int").alias("quality"), *columns))
+    rows = bounded_sample(usable, max_labelled, "doc_id").toPandas()
     bad = (rows["quality"] == 0).to_numpy(bool)
     values = {k: rows[k].to_numpy(float) for k in FEATURES}
     held = np.arange(len(bad)) % 3 == 0
