@@ -39,6 +39,8 @@ CLASSES = str.maketrans({**dict.fromkeys("0123456789", "0"), **dict.fromkeys("ab
 _WIDTH = {"0": 10, "a": 6, "z": 20, "A": 6, "Z": 20}
 #: Strings that each automaton is learned from, at most; chosen by hash.
 MAX_LEARNED = 2000
+#: How far below the scores of known credentials one of another length may be.
+SLACK = 0.1
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -221,7 +223,7 @@ def learn_formats(found: DataFrame, max_learned: int = MAX_LEARNED) -> Formats:
     for kind in KINDS[:-1]:
         if len(examples[kind]) >= 20:
             made = infer_automaton(examples[kind])
-            known.append((made, float(np.quantile([made.score(v) for v in examples[kind]], 0.01))))
+            known.append((made, float(np.quantile([made.score(v) for v in examples[kind]], 0.01)) - SLACK))
     return Formats(known, infer_automaton(examples["format"]))
 
 

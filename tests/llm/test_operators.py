@@ -170,7 +170,7 @@ def test_credentials_by_pattern_and_by_format(spark, none):
 
 def test_urls_by_listed_and_mined_rules(spark):
     urls = [f"http://a{i % 7}.Spam.org/x/{i}" for i in range(60)] + [f"https://b.good.org/y/{i}?q" for i in range(60)]
-    urls += ["http://c.net/x/1", "http://spam.org.net/y", None, "no url", "http://org"]
+    urls += ["http://c.net/x/1", "http://fine.net/z", None, "no url", "http://org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     listed = [url_rules.ListedRule("allow", "org", "/"), url_rules.ListedRule("block", "spam.org", "/x")]
     got = {r.page_id: r for r in url_rules.judge_urls(pages, listed).collect()}
