@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendtab.llm.columns import map_batches, raw, scramble, shingles, slices, words
@@ -31,8 +31,10 @@ BANDS, BAND_SIZE = 42, 6
 _EMPTY = np.uint64((1 << 64) - 1)
 #: Shingle codes are kept to 48 bits: two of a thousand shingles share one in 1 of 500 million texts.
 CODE_BYTES = 6
-#: Ids of candidates go to all tasks up to this number (some 100 MB), else texts are joined by a shuffle.
-MAX_SENT_IDS = 4_000_000
+#: Places of candidates go to all tasks up to this number (some 100 MB), else texts are joined by a shuffle.
+MAX_SENT_ROWS = 2_000_000
+#: Members compared with one copy of their leader.
+CELL = 250
 #: Members of a bucket in one block.
 BLOCK = 1000
 
@@ -106,88 +108,134 @@ def describe(docs: DataFrame, shingle_words: int) -> DataFrame:
                        "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def _codes(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, codes)``: the full shingle sets of the documents in ``ids``."""
+def _sets_in_cells(docs: DataFrame, cells: DataFrame, shingle_words: int) -> DataFrame:
+    """``cells`` (doc_id and more columns) with ``codes``, the full shingle set of each row's document.
+
+    Sets are made where the texts lie, and each goes straight to its cells: they are shuffled once.
+    """
+    fields = [c for c in cells.columns if c != "doc_id"]
+    places = cells.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("places"))
+
     def run(columns: dict[str, pa.Array]) -> dict:
-        return {"doc_id": columns["doc_id"],
+        return {"places": columns["places"],
                 "codes": [_pack(s) for sets, _ in _sets(columns["text"], shingle_words) for s in sets]}
 
-    if ids.count() <= MAX_SENT_IDS:
-        ids = F.broadcast(ids)
-    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-    return map_batches(chosen, run, "doc_id long, codes binary").where("length(codes) > 0")
+    if cells.count() <= MAX_SENT_ROWS:
+        places = F.broadcast(places)
+    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id").select("places", "text")
+    found = map_batches(chosen, run, f"places {places.schema['places'].dataType.simpleString()}, codes binary")
+    return found.where("length(codes) > 0").select(F.inline("places"), "codes")
+
 
+def _similar_size(one: str, two: str, percent: int) -> Column:
+    """The smaller set can hold at most all of the intersection: most hopeless pairs go by size alone."""
+    return F.least(one, two) * 100 >= F.greatest(one, two) * percent
+
+
+def _confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between the groups x and y of those ``pairs`` (member, leader, x, y) that are similar enough.
+
+    A leader's members are dealt to cells, each with a copy of the leader, which comes first.
+    """
+    sizes = pairs.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / CELL).cast("int").alias("cells"))
+    members = pairs.join(sizes, "leader").select(
+        F.col("member").alias("doc_id"), "leader", F.pmod(F.xxhash64("member"), "cells").cast("int").alias("cell"), "x", "y")
+    leaders = sizes.select(F.col("leader").alias("doc_id"), "leader", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"),
+                           F.lit(None).cast("long").alias("x"), F.lit(None).cast("long").alias("y"))
+    rows = (_sets_in_cells(docs, members.unionByName(leaders).checkpoint(), shingle_words)
+            .repartition("leader", "cell").sortWithinPartitions("leader", "cell", F.col("x").asc_nulls_first()))
+    last: dict = {"cell": None, "sets": []}  # the leader seen last: its members may lie in the next batch
 
-def _confirm(pairs: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are similar enough."""
     def run(columns: dict[str, pa.Array]) -> dict:
-        keep, last, other = [], None, None
-        for one, two in zip(columns["codes_a"], columns["codes_b"], strict=True):
-            x, two = _unpack(one.as_py()), two.as_py()
-            if two != last:
-                last, other = two, _unpack(two)
-            both = len(x) + len(other) - len(np.union1d(x, other))
-            keep.append(100 * both >= percent * (len(x) + len(other) - both))
-        mask = pa.array(keep)
-        return {"a": columns["a"].filter(mask), "b": columns["b"].filter(mask)}
-
-    size = F.length("codes").alias("size")
-    sizes = codes.select("doc_id", size)
-    # The smaller set can hold at most all of the intersection: most hopeless pairs go by size alone.
-    near = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-            .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b"))
-    full = (near.join(codes.toDF("a", "codes_a"), "a").join(codes.toDF("b", "codes_b"), "b")
-            .select("a", "b", "codes_a", "codes_b"))
-    return map_batches(full, run, "a long, b long")
-
-
-def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of buckets that hold more than one group yet: ``(key, a, label)``."""
-    placed = (members.join(groups.toDF("a", "label"), "a", "left")
-              .select("key", "a", F.coalesce("label", "a").alias("label")))
+        links = []
+        for leader, cell, x, y, codes in zip(*(columns[c].to_pylist() for c in ("leader", "cell", "x", "y")),
+                                             columns["codes"], strict=True):
+            own = _unpack(codes.as_py())
+            if x is None:
+                if last["cell"] != (leader, cell):
+                    last.update(cell=(leader, cell), sets=[])
+                last["sets"].append(own)
+            elif last["cell"] == (leader, cell):
+                for other in last["sets"]:
+                    either = len(np.union1d(own, other))
+                    if 100 * (len(own) + len(other) - either) >= percent * either:
+                        links.append((x, y))
+                        break
+        return {"a": [max(x) for x in links], "b": [min(x) for x in links]}
+
+    return map_batches(rows, run, "a long, b long").distinct()
+
+
+def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (a, label) after each linked group took the smallest label next to it, and that one's.
+
+    Longer chains keep several labels; texts of one group are then compared once more than needed.
+    """
+    low = links.groupBy("a").agg(F.min("b").alias("low"))
+    next_low = low.toDF("low", "lower")
+    target = low.join(next_low, "low", "left").select(F.col("a").alias("label"), F.coalesce("lower", "low").alias("low"))
+    return labels.join(target, "label", "left").select("a", F.coalesce("low", "label").alias("label")).checkpoint()
+
+
+def _placed(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one group yet: ``(key, a, size, label)``."""
+    placed = members.select("key", "a", "size").join(labels, "a")
     mixed = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    return placed.join(mixed.select("key"), "key")
+    return placed.join(mixed.select("key"), "key").checkpoint()
 
 
-def _with_leaders(placed: DataFrame, turn: int) -> DataFrame:
+def _with_leaders(placed: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs of each member and its bucket's leader of this turn, a pseudo-random member, if their groups differ."""
     order = F.xxhash64("a", "key", F.lit(turn))
-    leaders = placed.groupBy("key").agg(F.min_by(F.struct("a", "label"), order).alias("leader"))
-    return (placed.join(leaders, "key").where("label != leader.label")
-            .select(F.greatest("a", "leader.a").alias("a"), F.least("a", "leader.a").alias("b")).distinct())
+    leaders = placed.groupBy("key").agg(F.min_by(F.struct("a", "size", "label"), order).alias("leader"))
+    return (placed.join(leaders, "key").where("label != leader.label").where(_similar_size("size", "leader.size", percent))
+            .select(F.col("a").alias("member"), F.col("leader.a").alias("leader"), F.col("label").alias("x"),
+                    F.col("leader.label").alias("y")).distinct())
 
 
-def _compare_rest(placed: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
-    """Links between all members of a bucket that are in different groups, one for each text and group.
+def _blocks(rows: DataFrame, kind: int) -> DataFrame:
+    """Deal the rows (key, a, label) of each key to blocks, and each two blocks to one cell."""
+    sizes = rows.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("a"), "blocks").cast("int").alias("own")
+    return (rows.join(sizes, "key").select("key", "a", "label", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select(F.col("a").alias("doc_id"), F.lit(kind).alias("kind"), "key", F.least("own", "other").alias("low"),
+                    F.greatest("own", "other").alias("high"), "label"))
 
-    A bucket's members are dealt to blocks, and each two blocks meet in one cell, where sets are compared
-    in place: no pair becomes a row, and no task gets more than two blocks of a bucket at once.
+
+def _compare_rest(placed: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between the groups of all members of a bucket that are similar enough.
+
+    The texts of a bucket's largest group may fill many buckets. They are compared with the others
+    once for the group, not for each bucket; the others meet in their buckets. Sets are compared in
+    place: no pair becomes a row, and no task gets more than two blocks at once.
     """
-    sizes = placed.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("a"), "blocks").cast("int").alias("own")
-    cells = (placed.join(sizes, "key").select("key", "a", "label", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "a", "label"))
+    counts = placed.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("top"))
+    ranked = placed.join(largest, "key").select("key", "a", "label", "top").checkpoint()
+    around = ranked.select(F.col("top").alias("key"), "a", "label").distinct()
+    others = ranked.where("label != top").select("key", "a", "label")
+    several = others.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    cells = _blocks(around, 0).unionByName(_blocks(others.join(several.select("key"), "key"), 1)).checkpoint()
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        ids, labels = cell["a"].to_numpy(), cell["label"].to_numpy()
+        labels = cell["label"].to_numpy()
         sets = [_unpack(x) for x in cell["codes"]]
         size = np.array([len(x) for x in sets])
         names, number = np.unique(np.concatenate(sets), return_inverse=True)
         starts, held = np.cumsum(size) - size, np.zeros(len(names), np.int64)
         kinds, counts = np.unique(labels, return_counts=True)
-        found = []
+        found = set()
         # The largest group is only compared by the others.
         for u in np.flatnonzero(labels != kinds[counts.argmax()]).tolist():
             mine = number[starts[u]:starts[u] + size[u]]
             held[mine] = 1
             both = np.add.reduceat(held[number], starts)
             held[mine] = 0
-            hits = np.flatnonzero((100 * both >= percent * (size[u] + size - both)) & (labels != labels[u]))
-            _, first = np.unique(labels[hits], return_index=True)
-            found += [(ids[u], v) for v in ids[hits[first]]]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            hits = (100 * both >= percent * (size[u] + size - both)) & (labels != labels[u])
+            found |= {(max(labels[u], x), min(labels[u], x)) for x in np.unique(labels[hits]).tolist()}
+        return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
-    return (cells.join(codes.toDF("a", "codes"), "a").groupBy("key", "low", "high")
+    return (_sets_in_cells(docs, cells, shingle_words).groupBy("kind", "key", "low", "high")
             .applyInPandas(compare, "a long, b long").distinct())
 
 
@@ -207,27 +255,29 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
 
     # Texts with equal sets are one node, named by its smallest id.
     nodes = table.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    keyed = table.join(nodes, "digest")
-    banded = (keyed.where("doc_id = node").select("node", F.explode("bands").alias("key")))
-    crowded = (banded.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("top"))
-               .where("b < top").select("key", "b"))
-    members = banded.join(crowded, "key").select("key", F.col("node").alias("a"), "b").checkpoint()
-    codes = _codes(docs, members.select(F.col("a").alias("doc_id")).distinct(), shingle_words).checkpoint()
-
-    leaders = members.where("a != b").select("a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-    nearest = leaders.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
-    links = _confirm(nearest, codes, percent).checkpoint()
-    groups = connected_components(links).checkpoint()
+    banded = (table.join(nodes, "digest").where("doc_id = node")
+              .select("node", F.col("n_shingles").cast("int").alias("size"), F.explode("bands").alias("key")))
+    crowded = (banded.groupBy("key").agg(F.min(F.struct("node", "size")).alias("first"), F.max("node").alias("top"))
+               .where("first.node < top").select("key", "first"))
+    members = banded.join(crowded, "key").select("key", F.col("node").alias("a"), "size", "first").checkpoint()
+
+    shared = (members.where("a != first.node").where(_similar_size("size", "first.size", percent))
+              .groupBy("a", F.col("first.node").alias("b")).agg(F.count(F.lit(1)).alias("shared")))
+    nearest = shared.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
+    pairs = nearest.select(F.col("a").alias("member"), F.col("b").alias("leader"), F.col("a").alias("x"), F.col("b").alias("y"))
+    links = more = _confirm(pairs.checkpoint(), docs, shingle_words, percent).checkpoint()
+    labels = members.select("a", F.col("a").alias("label")).distinct()
     # Other leaders join what is left of large groups, until they find no more links.
     turn = 0
     while True:
-        more = _confirm(_with_leaders(_placed(members, groups), turn), codes, percent).checkpoint()
+        labels = _merge(labels, more)
+        placed = _placed(members, labels)
+        pairs = _with_leaders(placed, turn, percent).checkpoint()
+        more = _confirm(pairs, docs, shingle_words, percent).checkpoint()
         if more.isEmpty():
             break
         links, turn = links.unionByName(more), turn + 1
-        groups = connected_components(links).checkpoint()
-    links = links.unionByName(_compare_rest(_placed(members, groups), codes, percent))
-    groups = connected_components(links)
+    groups = connected_components(links.unionByName(_compare_rest(placed, docs, shingle_words, percent)))
 
     named = nodes.join(groups.toDF("node", "label"), "node", "left").select("digest", F.coalesce("label", "node").alias("component_id"))
     return (table.join(named, "digest", "left")

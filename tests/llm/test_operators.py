@@ -81,14 +81,21 @@ def test_near_duplicates_match_all_pairs(spark, docs, none):
 
 def test_leftover_members_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 3)
-    sets = {i: np.arange(i, i + 20, dtype=np.uint64) for i in range(12)}
-    placed = spark.createDataFrame([(1, i, i) for i in sets], "key long, a long, label long")
-    codes = spark.createDataFrame([(i, bytearray(near_duplicates._pack(s))) for i, s in sets.items()],
-                                  "doc_id long, codes binary")
-    got = {tuple(sorted(r)) for r in near_duplicates._compare_rest(placed, codes, 80).collect()}
-    near = {(a, b) for a, b in combinations(sets, 2)
-            if len(np.intersect1d(sets[a], sets[b])) * 100 >= 80 * len(np.union1d(sets[a], sets[b]))}
-    assert got <= near and {x for p in got for x in p} == {x for p in near for x in p}
+    monkeypatch.setattr(near_duplicates, "CELL", 2)
+    words = {i: list(range(i, i + 21)) for i in range(12)}
+    sets = {i: set(zip(w, w[1:])) for i, w in words.items()}
+    texts = spark.createDataFrame([(i, " ".join(map(str, w))) for i, w in words.items()], "doc_id long, text string")
+    near = {(b, a) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) * 100 >= 80 * len(sets[a] | sets[b])}
+    # Bucket 1 holds all texts apart; in bucket 2 four of them are one group already.
+    placed = spark.createDataFrame([(1, i, i) for i in sets] + [(2, i, max(i, 3)) for i in sets],
+                                   "key long, a long, label long")
+    got = {tuple(r) for r in near_duplicates._compare_rest(placed.where("key = 1"), texts, 2, 80).collect()}
+    assert got == near
+    got = {tuple(r) for r in near_duplicates._compare_rest(placed.where("key = 2"), texts, 2, 80).collect()}
+    assert got == {(max(a, 3), max(b, 3)) for a, b in near} - {(3, 3)}
+    pairs = spark.createDataFrame([(i, 5, i, 5) for i in sets if i != 5], "member long, leader long, x long, y long")
+    got = {tuple(r) for r in near_duplicates._confirm(pairs, texts, 2, 80).collect()}
+    assert got == {x for x in near if 5 in x}
 
 
 def test_encoding_matches_the_tokenizer_and_decodes(spark, docs):
