@@ -45,12 +45,12 @@ MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "
 _DAY = "(0?[1-9]|[12][0-9]|3[01])"
 _MONTH = "(0?[1-9]|1[0-2])"
 _TIME_SHAPE = "( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?"
-# Every input pattern may carry a time of day.
+# Patterns of a family may carry a time of day.
 _TIME = "[ H:mm[:ss]]"
 
 
-def shape_of(pattern: str) -> str:
-    """A regular expression for the shape of a date pattern, with the optional time of day.
+def shape_of(pattern: str, time: bool = True) -> str:
+    """A regular expression for the shape of a date pattern, with an optional time of day unless ``time`` is false.
 
     Day, month, hour and minute fields are range-checked, so the datetime parser (whose failures
     are slow) runs only on text that can be a date; it then rejects impossible days such as 31/02.
@@ -73,17 +73,17 @@ def shape_of(pattern: str) -> str:
         else:
             out += re.escape(ch * run)
         i += run
-    return "^" + out + _TIME_SHAPE + "$"
+    return "^" + out + _TIME_SHAPE * time + "$"
 
 
-def parse_with(c: Column, patterns: list[str]) -> Column:
+def parse_with(c: Column, patterns: list[str], time: bool = True) -> Column:
     """Trim the text and parse it with the first matching pattern, as a timestamp without zone.
 
     Text that no pattern accepts (including impossible dates such as 31/02/2019) is NULL.
     Requires a UTC session time zone so that the wall-clock value is kept exactly.
     """
     trimmed = F.trim(c)
-    parsed = [F.when(trimmed.rlike(shape_of(p)), F.try_to_timestamp(trimmed, F.lit(p + _TIME)))
+    parsed = [F.when(trimmed.rlike(shape_of(p, time)), F.try_to_timestamp(trimmed, F.lit(p + _TIME)))
               for p in patterns]
     value = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
     return value.cast("timestamp_ntz")
@@ -95,16 +95,16 @@ def parse_family(c: Column, family: str) -> Column:
 
 def parse_day_first(c: Column) -> Column:
     """Read text written day first (d/M/yyyy)."""
-    return parse_with(c, ["d/M/yyyy"])
+    return parse_with(c, ["d/M/yyyy"], time=False)
 
 
 def parse_month_first(c: Column) -> Column:
     """Read text written month first (M/d/yyyy)."""
-    return parse_with(c, ["M/d/yyyy"])
+    return parse_with(c, ["M/d/yyyy"], time=False)
 
 
 def parse_iso(c: Column) -> Column:
-    return parse_with(c, ["yyyy-M-d"])
+    return parse_with(c, ["yyyy-M-d"], time=False)
 
 
 def format_date(c: Column, code: int = 5) -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mendtab.functions.dates import format_date
-from mendtab.functions.missing import is_fractional
+from mendtab.functions.missing import is_fractional, is_text
+from mendtab.functions.numbers import text_to_double
 from mendtab.policy import (DUP_FLAG, DUP_INFO, FD_FLAG, FD_INFO, FK_FLAG, FK_INFO, FUTURE_FLAG,
                             FUTURE_INFO, NULL_FLAG, NULL_INFO, ORDER_FLAG, ORDER_INFO, OUTLIER_FLAG,
                             OUTLIER_INFO)
@@ -78,7 +79,7 @@ def _fk_marks(df: DataFrame, rules: list[ForeignKey]) -> tuple[DataFrame, list[C
     for i, fk in enumerate(rules):
         key, hit = f"{_P}fk{i}", f"{_P}hit{i}"
         ctype = df.schema[fk.column].dataType
-        parent = (fk.parent.select(q(fk.parent_column).cast(ctype).alias(key))
+        parent = (fk.parent.select(q(fk.parent_column).try_cast(ctype).alias(key))
                   .where(F.col(key).isNotNull()).distinct().withColumn(hit, F.lit(True)))
         out = out.join(parent, q(fk.column) == F.col(key), "left")
         viols.append(q(fk.column).isNotNull() & F.col(hit).isNull())
@@ -103,17 +104,24 @@ def fk_remove(df: DataFrame, rules: list[ForeignKey]) -> DataFrame:
 
 # ---------------------------------------------------------------- order rules
 
-def order_violations(rules: list[tuple[str, str]]) -> list[tuple[Column, str]]:
-    return [(q(small) > q(big), f"{small} > {big};") for small, big in rules]
+def _larger(df: DataFrame, one: str, two: str) -> Column:
+    """Whether ``one`` exceeds ``two``; text that holds two numbers is compared by their values."""
+    if is_text(df.schema[one].dataType) and is_text(df.schema[two].dataType):
+        return F.coalesce(text_to_double(q(one)) > text_to_double(q(two)), q(one) > q(two))
+    return q(one) > q(two)
+
+
+def order_violations(df: DataFrame, rules: list[tuple[str, str]]) -> list[tuple[Column, str]]:
+    return [(_larger(df, small, big), f"{small} > {big};") for small, big in rules]
 
 
 def order_flag(df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """Flag rows where ``small > big``; rows with NULL on either side pass."""
-    return flag_columns(df, ORDER_FLAG, ORDER_INFO, order_violations(rules))
+    return flag_columns(df, ORDER_FLAG, ORDER_INFO, order_violations(df, rules))
 
 
 def order_remove(df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
-    return _keep(df, [v for v, _ in order_violations(rules)])
+    return _keep(df, [v for v, _ in order_violations(df, rules)])
 
 
 # ---------------------------------------------------------------- functional dependencies
@@ -207,10 +215,11 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], right_ke
     return left.join(right, cond, "left")
 
 
-def _key_counts(df: DataFrame, keys: list[str], tag: str) -> tuple[DataFrame, str, list[str]]:
+def _key_counts(df: DataFrame, keys: list[str], tag: str, source: DataFrame | None = None) -> tuple[DataFrame, str, list[str]]:
+    """``df`` with the number of rows of ``source`` (by default ``df``) that have the row's key."""
     rk = [f"{_P}{tag}k{i}" for i in range(len(keys))]
     n = f"{_P}{tag}n"
-    counts = df.groupBy(*[q(k).alias(r) for k, r in zip(keys, rk)]).agg(F.count(F.lit(1)).alias(n))
+    counts = (source or df).groupBy(*[q(k).alias(r) for k, r in zip(keys, rk)]).agg(F.count(F.lit(1)).alias(n))
     return _null_safe_join(df, counts, keys, rk), n, rk
 
 
@@ -219,7 +228,7 @@ def duplicates_flag_all(df: DataFrame, constraints: list[list[str]]) -> DataFram
     out = df
     viols, helpers = [], []
     for i, keys in enumerate(constraints):
-        out, n, rk = _key_counts(out, keys, f"d{i}")
+        out, n, rk = _key_counts(out, keys, f"d{i}", df)
         viols.append((F.col(n) > 1, dup_message(keys)))
         helpers += rk + [n]
     return flag_columns(out, DUP_FLAG, DUP_INFO, viols).drop(*helpers)
@@ -314,6 +323,8 @@ def _outside(df: DataFrame, b: Bound) -> Column:
         v = F.to_date(q(b.column))
         return (v < F.lit(b.lo)) | (v > F.lit(b.hi))
     v = value_present(df, b.column)
+    if is_text(df.schema[b.column].dataType):
+        v = text_to_double(v)
     return (v < F.lit(float(b.lo))) | (v > F.lit(float(b.hi)))
 
 

@@ -24,7 +24,7 @@ EMPTY, BOOLEAN, NUMERIC, DATE, STRING, OTHER = "empty", "boolean", "numeric", "d
 TRUE_TEXT = ["True", "Y", "1"]
 FALSE_TEXT = ["False", "N", "0"]
 
-# Longest text tried as a date; longer text is never a date and is not parsed.
+# No date layout takes more characters, without spaces around the date; true and false are shorter.
 MAX_DATE_TEXT = 40
 
 
@@ -57,13 +57,9 @@ class ColumnFacts:
         return is_text(self.dtype)
 
 
-# Longest text probed as a boolean token, number or date. Longer text is counted as present but is
-# none of these, so long prose never travels through the probing step.
-MAX_PROBED_TEXT = 64
-
-
-def _short(v: Column) -> Column:
-    return F.when(F.length(v) <= MAX_PROBED_TEXT, v)
+def _telling(v: Column) -> Column:
+    """Text that may be a boolean token, number or date; long prose is none and needs no probing."""
+    return F.when((F.length(F.trim(v)) <= MAX_DATE_TEXT) | is_decimal_text(v), v)
 
 
 def _text_facts(parts: list[tuple[int, DataFrame, list[tuple[int, str, T.DataType]]]]) -> dict[tuple, dict]:
@@ -73,15 +69,15 @@ def _text_facts(parts: list[tuple[int, DataFrame, list[tuple[int, str, T.DataTyp
     unpivoted to ``(table, column, value)`` rows (one query for all tables, so the probe expression
     is compiled once) and reduced to distinct values with their row counts, combined map-side. The
     probes (boolean token, number, date layouts) run once per distinct value and are summed with
-    the counts, so repeated values such as dates cost nothing extra. Text longer than
-    MAX_PROBED_TEXT only counts as present.
+    the counts, so repeated values such as dates cost nothing extra. Text that can be none of
+    these only counts as present.
     """
     longs = []
     for ti, df, text_cols in parts:
         if not text_cols:
             continue
         items = F.array(*[F.struct(F.lit(i).alias("ci"), present(F.col(f"`{name}`"), dt).isNotNull().alias("p"),
-                                   _short(present(F.col(f"`{name}`"), dt)).alias("v"))
+                                   _telling(present(F.col(f"`{name}`"), dt)).alias("v"))
                           for i, name, dt in text_cols])
         longs.append(df.select(F.lit(ti).alias("ti"), F.inline(items)))
     if not longs:
@@ -95,7 +91,7 @@ def _text_facts(parts: list[tuple[int, DataFrame, list[tuple[int, str, T.DataTyp
     t = F.trim(v)
     # Every date layout has a four-digit year and at least six characters: one cheap test skips
     # the per-layout checks for text that cannot be a date.
-    short = (F.length(t) <= MAX_DATE_TEXT) & (F.length(t) >= 6) & t.rlike("[0-9]{4}")
+    dated = (F.length(t) >= 6) & t.rlike("[0-9]{4}")
     is_dec = is_decimal_text(v)
     x = F.when(is_dec, v.try_cast("double"))
 
@@ -106,7 +102,7 @@ def _text_facts(parts: list[tuple[int, DataFrame, list[tuple[int, str, T.DataTyp
             weighted(v.isin(FALSE_TEXT)).alias("n_false"), weighted(is_integer_text(v)).alias("n_int"),
             weighted(is_dec).alias("n_num"), F.min(x).alias("min"), F.max(x).alias("max"),
             (F.sum(x * n) / F.sum(F.when(x.isNotNull(), n))).alias("mean")]
-    aggs += [weighted(short & D.parse_family(t, fam).isNotNull()).alias(f"date_{fam}") for fam in D.FAMILY_ORDER]
+    aggs += [weighted(dated & D.parse_family(t, fam).isNotNull()).alias(f"date_{fam}") for fam in D.FAMILY_ORDER]
     rows = distinct.groupBy("ti", "ci").agg(*aggs).collect()
     return {(r["ti"], r["ci"]): r.asDict() for r in rows}
 
@@ -356,16 +352,14 @@ def profile_table(df: DataFrame, name: str = "table") -> DataFrame:
     return profile_tables({name: df}).drop("table_name")
 
 
-# Text longer than this is compared through its SHA-256 digest, so shuffles move 64 characters
-# instead of long prose; equal digests stand for equal text.
-DIGEST_ABOVE = 64
-
-
 def value_key(cf: ColumnFacts) -> Column:
-    """An exact identity of a present value as text: numbers by value, text exactly."""
+    """An identity of a present value as text: numbers by value, text by its SHA-256 digest.
+
+    Shuffles then never move long prose; equal digests stand for equal text.
+    """
     v = present(F.col(f"`{cf.column_name}`"), cf.dtype)
     if is_text(cf.dtype):
-        return F.when(F.length(v) > DIGEST_ABOVE, F.concat(F.lit("#"), F.sha2(v, 256))).otherwise(v)
+        return F.sha2(v, 256)
     if is_fractional(cf.dtype) or isinstance(cf.dtype, T.DecimalType):
         d = v.cast("double")
         return F.when(d == 0, F.lit("0.0")).otherwise(d.cast("string"))

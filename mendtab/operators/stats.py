@@ -10,6 +10,8 @@ No task or driver ever holds a whole column.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,10 +94,13 @@ def _narrow_once(spark: SparkSession, counts: DataFrame, keys: list[str], state:
     frame = _key_frame(spark, counts, keys,
                        [(*s["key"], tid, s["lo"], s["hi"]) for tid, s in state.items()],
                        [("tid", T.LongType()), ("lo", T.DoubleType()), ("hi", T.DoubleType())])
-    width = F.col("hi") / 2 - F.col("lo") / 2
-    bucket = F.when(width > 0, F.least(
-        F.floor((F.col("x") / 2 - F.col("lo") / 2) / width * BUCKETS), F.lit(BUCKETS - 1))
-    ).otherwise(0)
+    # Infinite values have bins of their own, so that the next range is finite.
+    most = F.lit(sys.float_info.max)
+    lo, hi = F.greatest("lo", -most), F.least("hi", most)
+    width = hi / 2 - lo / 2
+    bucket = (F.when(F.col("x") < -most, -1).when(F.col("x") > most, BUCKETS)
+              .when(width > 0, F.least(F.floor((F.col("x") / 2 - lo / 2) / width * BUCKETS), F.lit(BUCKETS - 1)))
+              .otherwise(0))
     hist = (counts.join(F.broadcast(frame), keys)
             .where(F.col("x").between(F.col("lo"), F.col("hi")))
             .groupBy("tid", bucket.alias("b"))
@@ -148,7 +153,7 @@ def robust_bounds(long_df: DataFrame, keys: list[str], value: str = "x", width:
         mframe = _key_frame(spark, counts, keys, [(*k, m) for k, (m, _) in medians.items()],
                             [("m", T.DoubleType())])
         deviations = (counts.join(F.broadcast(mframe), keys)
-                      .select(*keys, F.abs(F.col("x").cast("double") - F.col("m")).alias("x"), "n")
+                      .select(*keys, F.when(F.col("x") == F.col("m"), 0.0).otherwise(F.abs(F.col("x").cast("double") - F.col("m"))).alias("x"), "n")
                       .groupBy(*keys, "x").agg(F.sum("n").alias("n")))
         mads = weighted_medians(deviations, keys)
     finally:

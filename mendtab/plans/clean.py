@@ -7,6 +7,7 @@ are fitted on the original table by the caller. The result is one lazy plan.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from mendtab.operators import enforce as E
 from mendtab.operators.discover import discover_foreign_keys, discover_fds, discover_order_constraints
 from mendtab.operators.outliers import date_bounds, numeric_bounds
-from mendtab.operators.profile import DATE, tables_facts, typed_value
+from mendtab.operators.profile import DATE, NUMERIC, profile_tables, tables_facts, typed_value
 from mendtab.operators.discover import suggest_cluster_columns
 from mendtab.policy import (DUP_FLAG, DUP_INFO, FLAG, FLAG_ALL, FLAG_EXCEPT_FIRST, IGNORE, REMOVE,
                             REMOVE_ALL, REMOVE_EXCEPT_FIRST, SET_NULL, Policy)
@@ -128,13 +129,16 @@ RULE_REPORT_SCHEMA = ("table_name string, rule_type string, columns array<string
 
 
 def discover_rules(tables: dict[str, DataFrame], with_dependencies: bool = False) -> DataFrame:
-    """Type every table, then report its foreign keys, orderings, outlier bounds, cluster columns
-    and (optionally) dependencies as one rule table."""
+    """Type and profile every table, then report its foreign keys, orderings, outlier bounds, cluster
+    columns and (optionally) dependencies as one rule table."""
     spark = next(iter(tables.values())).sparkSession
     facts = tables_facts(tables)
     rows = []
     for f in facts:
         rows.append((f.table_name, "type", [f.column_name], None, None, None, f.kind + (f" {f.family}" if f.family else "")))
+    for r in profile_tables(tables, facts).collect():
+        figures = [f"{c}={r[c]}" for c in ("n_missing", "min", "mean", "median", "max", "n_true", "n_false") if r[c] is not None]
+        rows.append((r["table_name"], "profile", [r["column_name"]], None, None, r["pct_missing"], " ".join(figures)))
     fks = discover_foreign_keys(tables, facts)
     for r in fks.collect():
         rows.append((r["from_table"], "foreign_key", [r["from_column"]], r["to_table"], [r["to_column"]],
@@ -159,9 +163,12 @@ def discover_rules(tables: dict[str, DataFrame], with_dependencies: bool = False
     return spark.createDataFrame(rows, RULE_REPORT_SCHEMA)
 
 
-def typed_table(df: DataFrame, facts) -> DataFrame:
-    """Rewrite text date columns as timestamps by their detected family; other columns unchanged."""
-    changes = {f.column_name: typed_value(f) for f in facts if f.kind == DATE and f.is_text}
+def typed_table(df: DataFrame, facts, keep_text: Collection[str] = ()) -> DataFrame:
+    """Rewrite text dates as timestamps by their detected family and numeric text as numbers.
+
+    Missing tokens in these columns become NULL; other columns and those in ``keep_text`` are unchanged.
+    """
+    changes = {f.column_name: typed_value(f) for f in facts if f.kind in (DATE, NUMERIC) and f.is_text and f.column_name not in keep_text}
     return df.withColumns(changes) if changes else df
 
 
@@ -180,16 +187,20 @@ def default_rules(name: str, tables: dict[str, DataFrame], facts, fks: DataFrame
 
 
 def clean_all_tables(tables: dict[str, DataFrame], sources: dict[str, str], policy: Policy = Policy(),
-                     run_time: datetime | None = None) -> DataFrame:
+                     run_time: datetime | None = None, replacements: DataFrame | None = None) -> DataFrame:
     """Clean every table with its own discovered rules and write one cleaned CSV folder per table.
 
-    ``sources`` maps each table to its input file; output folders are written beside them. Returns
+    ``sources`` maps each table to its input file; output folders are written beside them.
+    ``replacements`` (table_name, column_name, value, replacement) are spellings to replace. Returns
     one row per table with the output folder and row counts.
     """
     spark = next(iter(tables.values())).sparkSession
     run_time = run_time or datetime.now()
     facts = tables_facts(tables)
-    typed = {n: typed_table(df, [f for f in facts if f.table_name == n]) for n, df in tables.items()}
+    spelled = set() if replacements is None else {
+        tuple(r) for r in replacements.select("table_name", "column_name").distinct().collect()}
+    typed = {n: typed_table(df, [f for f in facts if f.table_name == n], {c for t, c in spelled if t == n})
+             for n, df in tables.items()}
     fks = discover_foreign_keys(tables, facts)
     orderings = discover_order_constraints(tables, facts)
     bounds = numeric_bounds(tables, facts)
@@ -197,6 +208,8 @@ def clean_all_tables(tables: dict[str, DataFrame], sources: dict[str, str], poli
     report = []
     for name, df in typed.items():
         rules = default_rules(name, typed, facts, fks, orderings, bounds, dbounds)
+        if any(t == name for t, _ in spelled):
+            rules.replacements = replacements.where(F.col("table_name") == name).drop("table_name")
         cleaned = clean_table(df, rules, policy)
         folder = write_cleaned(cleaned, sources[name], run_time)
         n_out = spark.read.option("header", "true").csv(folder).count()

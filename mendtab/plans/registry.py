@@ -22,10 +22,10 @@ from mendtab.operators import outliers as O
 from mendtab.operators import profile as P
 from mendtab.operators import reports as RP
 from mendtab.operators.enforce import Bound, ForeignKey
-from mendtab.plans.clean import TableRules, clean_table, discover_rules
-from mendtab.policy import AUDIT_COLUMNS, Policy, remove_everything
+from mendtab.plans.clean import TableRules, clean_table, discover_rules, typed_table
+from mendtab.policy import Policy, remove_everything
 from mendtab.session import scratch_path
-from mendtab.sources.tables import DATA_TABLES, REGISTRY_TABLES, read_table, read_table_set
+from mendtab.sources.tables import REGISTRY_TABLES, read_table, read_table_set
 
 AS_OF = datetime(2025, 1, 1)
 VISIT_DATES = ["start_date", "end_date"]
@@ -405,7 +405,7 @@ def duplicates_remove_except_first(spark: SparkSession, folder: str) -> DataFram
 def outlier_flag(spark: SparkSession, folder: str) -> DataFrame:
     visits = read_table(spark, folder, "visits")
     bound = O.column_bound(visits, "edss")
-    return E.outlier_flag(visits, [bound]).select("visit_id", "edss", "OUTLIER_FLAG", "OUTLIER_FLAG_INFO")
+    return E.outlier_flag(visits, [bound] if bound else []).select("visit_id", "edss", "OUTLIER_FLAG", "OUTLIER_FLAG_INFO")
 
 
 def outlier_set_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,20 +473,22 @@ def _edss_bound(visits: DataFrame) -> Bound | None:
     return O.column_bound(visits, "edss")
 
 
-def visit_rules(spark: SparkSession, folder: str, visits: DataFrame) -> TableRules:
-    """The fixed visit rule set: both keys, start <= end, future dates, unique visit_id, edss bounds."""
-    bound = _edss_bound(visits)
+def visit_rules(spark: SparkSession, folder: str, visits: DataFrame, bounds: list[Bound] | None = None) -> TableRules:
+    """The fixed visit rule set: both keys, start <= end, future dates, unique visit_id, edss bounds.
+
+    The bounds are fitted to ``visits`` unless given.
+    """
+    if bounds is None:
+        bounds = [b for b in [_edss_bound(visits)] if b]
     return TableRules(foreign_keys=_visit_fks(spark, folder), orderings=[("start_date", "end_date")],
                       date_columns=VISIT_DATES, unique=[["visit_id"]], order_by=[("received_at", True)],
-                      bounds=[bound] if bound else [])
+                      bounds=bounds)
 
 
 def clean_visits_default_actions(spark: SparkSession, folder: str, bounds: list[Bound] | None = None) -> DataFrame:
     """Visits cleaned with the default actions: every rule flags, every row is kept."""
     visits = typed_visits(read_table(spark, folder, "visits"))
-    rules = visit_rules(spark, folder, visits)
-    if bounds is not None:
-        rules.bounds = bounds
+    rules = visit_rules(spark, folder, visits, bounds)
     return clean_table(visits, rules, Policy(as_of=AS_OF))
 
 
@@ -529,6 +531,8 @@ def curated_visit_rules(spark: SparkSession, folder: str, visits: DataFrame) ->
     fitted = O.outlier_bounds_numeric({"visits": t["visits"]}, visit_facts)
     bounds = [Bound(r["column_name"], r["lo"], r["hi"])
               for r in R.override_bounds(fitted, reviews).collect()]
+    bounds += [Bound(r["column_name"], r["lo_date"], r["hi_date"], "date")
+               for r in O.date_bounds({"visits": t["visits"]}, visit_facts)]
     date_cols = [f.column_name for f in visit_facts if f.kind == P.DATE]
     summary = C.summarize([("visits", c, t["visits"]) for _, c in VISIT_CLUSTER_COLUMNS])["summary"]
     return TableRules(foreign_keys=fk_rules, orderings=order_rules, date_columns=date_cols,
@@ -536,12 +540,18 @@ def curated_visit_rules(spark: SparkSession, folder: str, visits: DataFrame) ->
                       replacements=R.replacement_map(summary, reviews).drop("table_name"))
 
 
+def reviewed_replacements(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings to replace in all clustered columns, as the reviewers left them: (table_name, column_name, value, replacement)."""
+    t = _tables(spark, folder)
+    summary = C.summarize([(table, column, t[table]) for table, column in CLUSTER_COLUMNS])["summary"]
+    return R.replacement_map(summary, t["value_reviews"])
+
+
 def clean_visits_reviewed(spark: SparkSession, folder: str) -> DataFrame:
     """Visits cleaned under discovered rules as curated by the reviewers, default actions."""
     visits = read_table(spark, folder, "visits")
     facts = P.table_facts("visits", visits)
-    typed = visits.withColumns({f.column_name: P.typed_value(f) for f in facts
-                                if f.kind in (P.DATE,) and f.is_text})
+    typed = typed_table(visits, facts, keep_text=[c for _, c in VISIT_CLUSTER_COLUMNS])
     rules = curated_visit_rules(spark, folder, visits)
     return clean_table(typed, rules, Policy(as_of=AS_OF))
 
@@ -558,11 +568,9 @@ def apply_saved_bounds_to_new_visits(spark: SparkSession, folder: str, bounds_pa
     cut = F.lit(cutoff).cast("timestamp_ntz")
     bound = O.column_bound(visits.where(F.col("received_at") < cut), "edss")
     path = bounds_path or scratch_path(spark, "edss_bounds")
-    spark.createDataFrame([("visits", bound.column, bound.lo, bound.hi)],
+    spark.createDataFrame([("visits", b.column, b.lo, b.hi) for b in [bound] if b],
                           "table_name string, column_name string, lo double, hi double").write.parquet(path)
     saved = O.bounds_from_table(spark.read.parquet(path), "visits")
     later = visits.where(F.col("received_at") >= cut)
     return E.outlier_flag(later, saved).select("visit_id", "received_at", "edss", "OUTLIER_FLAG", "OUTLIER_FLAG_INFO")
 
-
-__all__ = ["AUDIT_COLUMNS", "DATA_TABLES"]
