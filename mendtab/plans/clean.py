@@ -21,6 +21,7 @@ from mendtab.operators.profile import DATE, NUMERIC, profile_tables, tables_fact
 from mendtab.operators.discover import suggest_cluster_columns
 from mendtab.policy import (DUP_FLAG, DUP_INFO, FLAG, FLAG_ALL, FLAG_EXCEPT_FIRST, IGNORE, REMOVE,
                             REMOVE_ALL, REMOVE_EXCEPT_FIRST, SET_NULL, Policy)
+from mendtab.session import ensure_checkpoint_dir
 from mendtab.sources.csv import write_cleaned
 
 
@@ -93,7 +94,10 @@ def clean_table(df: DataFrame, rules: TableRules, policy: Policy = Policy()) ->
         out = E.null_flag(out, acts[FLAG])
     # 8: accepted value clusters, one simultaneous lookup.
     if rules.replacements is not None:
-        out = E.canonicalize_values(out, rules.replacements)
+        ensure_checkpoint_dir(df.sparkSession)
+        found = rules.replacements.checkpoint()  # clusters are costly: every column's lookup reads them
+        named = {r[0]: r[0] for r in found.select("column_name").distinct().collect()}
+        out = E.canonicalize_values(out, found, named)
     codes = {c: policy.format_code(c) for c in rules.date_columns}
     return E.format_dates(out, codes) if codes else out
 
@@ -197,8 +201,11 @@ def clean_all_tables(tables: dict[str, DataFrame], sources: dict[str, str], poli
     spark = next(iter(tables.values())).sparkSession
     run_time = run_time or datetime.now()
     facts = tables_facts(tables)
-    spelled = set() if replacements is None else {
-        tuple(r) for r in replacements.select("table_name", "column_name").distinct().collect()}
+    spelled = set()
+    if replacements is not None:
+        ensure_checkpoint_dir(spark)
+        replacements = replacements.checkpoint()
+        spelled = {tuple(r) for r in replacements.select("table_name", "column_name").distinct().collect()}
     typed = {n: typed_table(df, [f for f in facts if f.table_name == n], {c for t, c in spelled if t == n})
              for n, df in tables.items()}
     fks = discover_foreign_keys(tables, facts)
