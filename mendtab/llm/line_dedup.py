@@ -178,7 +178,7 @@ def drop_common_lines(docs: DataFrame, index: LineIndex, max_sent_bytes: int = M
 
     # About one key in 500 million, so this set is far smaller than the filters.
     rare = index.counts.where(F.col("n_docs") < index.min_docs).select("low", "high")
-    exceptions = {(r.low, r.high) for r in map_batches(rare, mistaken, "low long, high long").toLocalIterator()}
+    exceptions = {(r.low, r.high) for r in map_batches(rare, mistaken, "low long, high long").collect()}
     if exceptions:
         filters.mistaken = exceptions
         sent = docs.sparkSession.sparkContext.broadcast(filters)
