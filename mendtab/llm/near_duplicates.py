@@ -184,6 +184,14 @@ def _placed(members: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.join(mixed.select("key"), "key").checkpoint()
 
 
+def _left_to_compare(placed: DataFrame) -> tuple[int, int]:
+    """Rows of ``placed``, which a turn of leaders reads, and about how many sets a comparison in blocks would copy."""
+    groups = placed.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    buckets = groups.groupBy("key").agg(F.sum("n").alias("n"), F.max("n").alias("largest"))
+    found = buckets.agg(F.sum("n"), F.sum((F.col("n") - F.col("largest")) * F.ceil(F.col("n") / BLOCK))).first()
+    return found[0] or 0, int(found[1] or 0)
+
+
 def _with_leaders(placed: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs of each member and its bucket's leader of this turn, a pseudo-random member, if their groups differ."""
     order = F.xxhash64("a", "key", F.lit(turn))
@@ -267,16 +275,16 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     pairs = nearest.select(F.col("a").alias("member"), F.col("b").alias("leader"), F.col("a").alias("x"), F.col("b").alias("y"))
     links = more = _confirm(pairs.checkpoint(), docs, shingle_words, percent).checkpoint()
     labels = members.select("a", F.col("a").alias("label")).distinct()
-    # Other leaders join what is left of large groups, until they find no more links.
-    turn = 0
+    # Other leaders join what is left of large groups, as long as that costs less than comparing it in blocks.
+    turn, before = 0, None
     while True:
         labels = _merge(labels, more)
         placed = _placed(members, labels)
-        pairs = _with_leaders(placed, turn, percent).checkpoint()
-        more = _confirm(pairs, docs, shingle_words, percent).checkpoint()
-        if more.isEmpty():
+        rows, copies = _left_to_compare(placed)
+        if not rows or before is not None and before - copies <= rows:
             break
-        links, turn = links.unionByName(more), turn + 1
+        more = _confirm(_with_leaders(placed, turn, percent).checkpoint(), docs, shingle_words, percent).checkpoint()
+        links, turn, before = links.unionByName(more), turn + 1, copies
     groups = connected_components(links.unionByName(_compare_rest(placed, docs, shingle_words, percent)))
 
     named = nodes.join(groups.toDF("node", "label"), "node", "left").select("digest", F.coalesce("label", "node").alias("component_id"))
