@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendtab.llm.credentials import mask_credentials
-from mendtab.llm.line_dedup import dedup_lines
+from mendtab.llm.line_dedup import dedup_lines_but_first
 from mendtab.llm.near_duplicates import drop_near_duplicates
 from mendtab.llm.packing import pack_documents
 from mendtab.llm.quality_rules import keep_good_documents
@@ -29,8 +29,8 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; texts left empty go."""
-    kept = dedup_lines(docs, min_docs=10).where("length(text) > 0 OR n_dropped = 0")
+    """Documents with each line that ten or more of them share kept in the first only; texts left empty go."""
+    kept = dedup_lines_but_first(docs, min_docs=10).where("length(text) > 0 OR n_dropped = 0")
     return _recounted(kept, docs.columns)
 
 

@@ -11,6 +11,7 @@ are always kept. Each row counts as one document, whatever its id.
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from mendtab.llm.columns import map_batches
 from mendtab.llm.cuckoo import CuckooFilter
-from mendtab.session import ensure_checkpoint_dir
+from mendtab.session import ensure_checkpoint_dir, scratch_path
 
 #: Filters are sent to all tasks up to this total size: about 25 million common lines.
 MAX_SENT_BYTES = 128 << 20
@@ -64,6 +65,26 @@ def count_lines(docs: DataFrame) -> DataFrame:
     return partial.groupBy("low", "high").agg(F.sum("n").alias("n_docs"))
 
 
+def _first_batch(columns: dict[str, pa.Array]) -> dict:
+    found: dict[bytes, list] = {}
+    for doc_id, text in zip(columns["doc_id"].to_pylist(), columns["text"].cast(pa.binary()), strict=True):
+        for key in set(line_keys(text.as_py())):
+            known = found.setdefault(key, [0, doc_id])
+            known[0] += 1
+            if known[1] is None or (doc_id is not None and doc_id < known[1]):
+                known[1] = doc_id
+    found.pop(b"", None)
+    keys, (n, first) = _arrays(list(found)), zip(*found.values(), strict=True) if found else ((), ())
+    return {"low": pa.array(keys["low"]), "high": pa.array(keys["high"]), "n": list(n), "first_id": list(first)}
+
+
+def count_lines_and_holders(docs: DataFrame) -> DataFrame:
+    """:func:`count_lines` with ``first_id``, the smallest ``doc_id`` that holds the line."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    partial = map_batches(docs.select("doc_id", "text"), _first_batch, f"low long, high long, n long, first_id {kind}")
+    return partial.groupBy("low", "high").agg(F.sum("n").alias("n_docs"), F.min("first_id").alias("first_id"))
+
+
 def _shard() -> F.Column:
     return F.pmod("high", F.lit(SHARDS)).cast("int").alias("shard")
 
@@ -76,7 +97,10 @@ def _build_filter(keys: pd.DataFrame) -> pd.DataFrame:
 def build_index(docs: DataFrame, min_docs: int = 10) -> LineIndex:
     """Index all lines of ``docs``; those found in ``min_docs`` documents or more are common."""
     ensure_checkpoint_dir(docs.sparkSession)
-    counts = count_lines(docs).checkpoint()
+    return _index_of(count_lines(docs).checkpoint(), min_docs)
+
+
+def _index_of(counts: DataFrame, min_docs: int) -> LineIndex:
     common = counts.where(F.col("n_docs") >= min_docs).select(_shard(), "low").distinct()
     filters = common.groupBy("shard").applyInPandas(_build_filter, "shard int, data binary").checkpoint()
     return LineIndex(counts, filters, min_docs)
@@ -140,6 +164,13 @@ class _Filters:
         return out
 
 
+def _spared(columns: dict[str, pa.Array], n: int) -> list[set[bytes]]:
+    """Keys of the common lines that each text keeps: those in the column ``spared``, if there is one."""
+    if "spared" not in columns:
+        return [set()] * n
+    return [{struct.pack("<qq", k["low"], k["high"]) for k in own or []} for own in columns["spared"].to_pylist()]
+
+
 def _keep(text: bytes | None, common: list[bool]) -> tuple[int, int, bytes]:
     lines = (text or b"").split(b"\n")
     dropped = sum(common)
@@ -155,7 +186,7 @@ def _result(rows: list[tuple[int, int, bytes]], columns: dict[str, pa.Array]) ->
 
 def _schema(docs: DataFrame) -> str:
     own = {"n_lines": "long", "n_dropped": "long", "text": "string"}
-    rest = {f.name: f.dataType.simpleString() for f in docs.schema.fields if f.name not in own}
+    rest = {f.name: f.dataType.simpleString() for f in docs.schema.fields if f.name not in {*own, "spared"}}
     return ", ".join(f"`{name}` {kind}" for name, kind in (rest | own).items())
 
 
@@ -163,7 +194,8 @@ def drop_common_lines(docs: DataFrame, index: LineIndex, max_sent_bytes: int = M
     """``docs`` with common lines taken out of ``text``, and ``n_lines`` and ``n_dropped`` for each row.
 
     Other columns stay; columns of those two names are replaced. ``n_lines`` counts the lines before; kept lines stay in order and unchanged. A NULL or empty text
-    is one empty line and comes out empty. A text of common lines only also comes out empty.
+    is one empty line and comes out empty. A text of common lines only also comes out empty. A column
+    ``spared`` (low, high) lists common lines that a row keeps all the same; it is not in the result.
     """
     size = index.filters.agg(F.sum(F.length("data"))).first()[0] or 0
     if size > max_sent_bytes:
@@ -189,8 +221,8 @@ def drop_common_lines(docs: DataFrame, index: LineIndex, max_sent_bytes: int = M
         keys = [line_keys(t) for t in texts]
         found = _arrays([k for own in keys for k in own])
         hits = iter(final.value.hits(found["low"], found["high"]).tolist())
-        return _result([_keep(t, [bool(k) and next(hits) for k in own]) for t, own in zip(texts, keys, strict=True)],
-                       columns)
+        return _result([_keep(t, [bool(k) and next(hits) and k not in kept for k in own])
+                        for t, own, kept in zip(texts, keys, _spared(columns, len(texts)), strict=True)], columns)
 
     return map_batches(docs, drop, _schema(docs))
 
@@ -212,9 +244,11 @@ def _drop_by_join(docs: DataFrame, index: LineIndex) -> DataFrame:
 
     def drop(columns: dict[str, pa.Array]) -> dict:
         rows = []
-        for text, lost in zip(columns["text"].to_pylist(), columns["line_keys"].to_pylist(), strict=True):
+        texts = columns["text"].to_pylist()
+        for text, lost, kept in zip(texts, columns["line_keys"].to_pylist(), _spared(columns, len(texts)), strict=True):
             data, common = (text or "").encode(), {(k["low"], k["high"]) for k in lost or []}
-            rows.append(_keep(data, [bool(k) and tuple(_arrays([k])[0].tolist()) in common for k in line_keys(data)]))
+            rows.append(_keep(data, [bool(k) and tuple(_arrays([k])[0].tolist()) in common and k not in kept
+                                     for k in line_keys(data)]))
         return _result(rows, columns)
 
     common = index.counts.where(F.col("n_docs") >= index.min_docs).select("low", "high")
@@ -229,3 +263,20 @@ def _drop_by_join(docs: DataFrame, index: LineIndex) -> DataFrame:
 def dedup_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """Drop every line that at least ``min_docs`` of ``docs`` share; see :func:`drop_common_lines`."""
     return drop_common_lines(docs, build_index(docs, min_docs))
+
+
+def dedup_lines_but_first(docs: DataFrame, min_docs: int = 10, max_sent_bytes: int = MAX_SENT_BYTES) -> DataFrame:
+    """As :func:`dedup_lines`, but each common line stays in the document of smallest ``doc_id`` that holds it.
+
+    So no line is lost altogether, and of many copies of a text the first keeps what no earlier text has.
+    """
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    found = count_lines_and_holders(docs).checkpoint()
+    path = scratch_path(spark, "spared-lines")
+    (found.where(F.col("n_docs") >= min_docs).groupBy("first_id")
+     .agg(F.collect_list(F.struct("low", "high")).alias("spared")).write.parquet(path))
+    # Read from files, its size is known, so a small table is sent to the texts and they are not shuffled.
+    spared = spark.read.parquet(path)
+    marked = docs.join(spared, F.col("doc_id").eqNullSafe(F.col("first_id")), "left").drop("first_id")
+    return drop_common_lines(marked, _index_of(found.drop("first_id"), min_docs), max_sent_bytes)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from mendtab.llm import byte_pairs, chat, credentials, fingerprints, language, line_dedup, near_duplicates, packing
 from mendtab.llm import quality_rules, url_rules
 from mendtab.llm.cuckoo import CuckooFilter
@@ -55,6 +56,21 @@ def test_common_lines_go_and_come_back(spark, none):
     assert line_dedup.dedup_lines(none).count() == 0
 
 
+def test_one_copy_of_a_common_text_stays(spark):
+    copied = "one line\n\nand another"
+    rows = [(i, copied) for i in range(20, 5, -1)] + [(2, "AND another \nown"), (1, "alone"), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for most in (line_dedup.MAX_SENT_BYTES, -1):
+        got = line_dedup.dedup_lines_but_first(docs, 10, most)
+        assert got.columns == ["doc_id", "n_lines", "n_dropped", "text"]
+        texts = {r.doc_id: r.text for r in got.collect()}
+        assert len(texts) == len(rows) and texts[1] == "alone" and texts[2] == "AND another \nown"
+        assert texts[6] == "one line\n" and {texts[i] for i in [None, *range(7, 21)]} == {""}
+    line = spark.createDataFrame([(i, "a text of one line") for i in range(30)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_repeated_lines(spark, line, "").collect()
+    assert [tuple(r) for r in kept] == [(0, "a text of one line")]
+
+
 def test_cuckoo_filter():
     keys = np.random.default_rng(0).integers(1, 2**63, 5000).astype(np.uint64)
     made = CuckooFilter.of(keys[:4000])
