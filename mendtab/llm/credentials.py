@@ -53,20 +53,18 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 def _suspects(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Texts that may hold a credential: a hint, or a long run of fitting characters with a digit."""
-    n = len(offsets) - 1
-    out = np.zeros(n, bool)
+    out = np.zeros(len(offsets) - 1, bool)
+    number = np.concatenate([[0], np.cumsum(_DIGIT[data])])
+    begins, ends = offsets[:-1][offsets[:-1] < len(data)], offsets[1:][offsets[1:] > 0] - 1
     for allowed, least, digits in ((_INSIDE, 16, 1), (_HEX, 32, 0)):
-        inside = np.zeros(len(data) + 2, np.int8)
-        inside[1:-1] = allowed[data]
-        edges = np.diff(inside)
-        start, stop = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-        long = stop - start >= least  # runs may span two texts; that only adds suspects
-        start, stop = start[long], stop[long]
-        number = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-        hit = start[number[stop] - number[start] >= digits]
-        stop = stop[number[stop] - number[start] >= digits]
-        for at in (hit, stop - 1):
-            out[np.searchsorted(offsets, at, "right") - 1] = True
+        inside = allowed[data]
+        first, last = inside.copy(), inside.copy()
+        first[1:] &= ~inside[:-1]
+        last[:-1] &= ~inside[1:]
+        first[begins], last[ends] = inside[begins], inside[ends]  # a run ends with its text
+        start, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
+        hit = start[(stop - start >= least) & (number[stop] - number[start] >= digits)]
+        out[np.searchsorted(offsets, hit, "right") - 1] = True
     return out
 
 

@@ -191,6 +191,13 @@ def test_credentials_by_pattern_and_by_format(spark, none):
     assert credentials.find_credentials(none).count() == 0
 
 
+def test_neighbouring_texts_that_are_only_a_key():
+    keys = [c * 32 for c in "abc1"]  # made-up credentials
+    own = [*keys, "", None, "d" * 31, "e", *keys]
+    got = credentials._scan({"doc_id": pa.array(range(len(own))), "text": pa.array(own)})["spans"]
+    assert [[s["kind"] for s in spans] for spans in got] == [["hex"] if x in keys else [] for x in own]
+
+
 def test_urls_by_listed_and_mined_rules(spark):
     urls = [f"http://a{i % 7}.Spam.org/x/{i}" for i in range(60)] + [f"https://b.good.org/y/{i}?q" for i in range(60)]
     urls += ["http://c.net/x/1", "http://fine.net/z", None, "no url", "http://org"]
