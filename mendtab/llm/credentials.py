@@ -2,15 +2,16 @@
 
 Credentials found by patterns are read into prefix trees of character classes. States of a tree whose
 continuations are statistically alike are merged, which generalises the tree to a probabilistic
-automaton of the format. Another automaton learns all other strings that look random. A string that
-no pattern finds is a credential if the first gives it a likelihood usual for credentials and far
-above that of the second.
+automaton of the format. Another automaton learns all other strings that look random, without those
+built like credentials. A string that no pattern finds is a credential if the first gives it a
+likelihood usual for credentials and far above that of the second.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -41,6 +42,8 @@ _WIDTH = {"0": 10, "a": 6, "z": 20, "A": 6, "Z": 20}
 MAX_LEARNED = 2000
 #: How far below the scores of known credentials one of another length may be.
 SLACK = 0.1
+#: Scores of two automata that are no further apart don't tell their formats apart.
+MARGIN = 0.2
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -199,13 +202,32 @@ class Formats:
 
     known: list[tuple[Automaton, float]]
     other: Automaton
-    margin: float = 0.2
+    margin: float = MARGIN
 
     def accepts(self, value: str) -> bool:
         best = max((a.score(value) for a, least in self.known if a.score(value) >= least), default=None)
         return best is not None and best > self.other.score(value, shared=5) + self.margin
 
 
+def ordinary_strings(values: Iterable[str], known: list[tuple[Automaton, float]]) -> list[str]:
+    """``values`` without those built like the credentials that ``known`` was learned from.
+
+    The known automata also accept a plain number, as each of its digits is likely in a key. So strings of the same
+    character classes are judged together: if an automaton of their own fits them hardly better than a known one,
+    they are built like credentials.
+    """
+    groups: dict[frozenset[str], list[str]] = defaultdict(list)
+    for value in values:
+        groups[frozenset(value.translate(CLASSES))].append(value)
+    out = []
+    for own in groups.values():
+        made = infer_automaton(own)
+        fit = np.mean([made.score(v) for v in own])
+        alike = [(a, least) for a, least in known if fit - np.mean([a.score(v) for v in own]) < MARGIN]
+        out += [v for v in own if not any(a.score(v) >= least for a, least in alike)]
+    return out
+
+
 def learn_formats(found: DataFrame, max_learned: int = MAX_LEARNED) -> Formats:
     """Learn from ``found`` (kind, value), distinct strings: an automaton for each kind with 20 or more examples.
 
@@ -222,7 +244,7 @@ def learn_formats(found: DataFrame, max_learned: int = MAX_LEARNED) -> Formats:
         if len(examples[kind]) >= 20:
             made = infer_automaton(examples[kind])
             known.append((made, float(np.quantile([made.score(v) for v in examples[kind]], 0.01)) - SLACK))
-    return Formats(known, infer_automaton(examples["format"]))
+    return Formats(known, infer_automaton(ordinary_strings(examples["format"], known)))
 
 
 SPANS = "spans array<struct<start: int, stop: int, kind: string, value: string>>"

@@ -191,6 +191,21 @@ def test_credentials_by_pattern_and_by_format(spark, none):
     assert credentials.find_credentials(none).count() == 0
 
 
+def test_many_keys_without_a_name_are_found(spark):
+    rng = random.Random(6)
+
+    def key(size):  # made-up credentials
+        return "".join(rng.choices("0123456789abcdef", k=size - 2)) + "7c"
+
+    bare = [key(rng.randrange(16, 32)) for _ in range(300)]
+    numbers = [str(rng.randrange(10**15, 10**16)) for _ in range(30)]
+    names = [f"{''.join(rng.choices(WORDS, k=4))}{i}" for i in range(30)]
+    own = [*(f"token={key(40)}" for _ in range(60)), *bare, *numbers, *names]
+    docs = spark.createDataFrame(list(enumerate(own)), "doc_id long, text string")
+    found = {own[r.doc_id] for r in credentials.find_credentials(docs).collect() if r.spans}
+    assert len(found & set(bare)) > 0.95 * len(bare) and not found & {*numbers, *names}
+
+
 def test_neighbouring_texts_that_are_only_a_key():
     keys = [c * 32 for c in "abc1"]  # made-up credentials
     own = [*keys, "", None, "d" * 31, "e", *keys]
