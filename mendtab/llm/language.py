@@ -12,17 +12,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mendtab.llm.columns import bounded_sample, map_batches, raw
+from mendtab.llm.columns import map_batches, raw
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 #: Windows judged at a time: their responses then fit the processor's cache.
 TOGETHER = 8
-#: Labelled texts to learn from, at most; chosen by a hash of the text.
+#: Labelled texts to learn from, at most; chosen by a hash of the text, as many for each language.
 MAX_LABELLED = 4000
 UNKNOWN = "und"
 
@@ -110,14 +110,32 @@ def train(texts: list[bytes], labels: list[str], steps: int = 600, batch: int =
     return model
 
 
+def _share_of_each(labelled: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` different texts of ``labelled`` (lang, digest, text), or one for each language if that is more.
+
+    Each language has an equal share, its texts with the smallest hashes; copies of a text count once. Rows are
+    thinned out by their hash first, so no task holds more than a few times a share.
+    """
+    sizes = labelled.select("lang", "digest").distinct().groupBy("lang").agg(F.count("*").alias("total")).collect()
+    if not sizes:
+        return labelled.limit(0)
+    share = max(1, most // len(sizes))
+    totals = F.broadcast(labelled.sparkSession.createDataFrame(sizes, "lang string, total long"))
+    place = F.pmod(F.xxhash64("digest", "lang"), F.col("total"))
+    few = (labelled.join(totals, "lang").withColumn("place", place).where(F.col("place") < 2 * share + 20)
+           .groupBy("lang", "digest", "place").agg(F.min("text").alias("text")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "digest"))
+    return few.withColumn("rank", rank).where(F.col("rank") <= share).select("lang", "digest", "text")
+
+
 def train_on(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> ByteNetwork | None:
     """A network for the languages of ``labelled`` (text, lang); None without usable rows.
 
-    Uses the first 4,096 characters of at most ``max_labelled`` texts, those with the smallest hashes.
+    Uses the first 4,096 characters of at most ``max_labelled`` different texts, as many for each language.
     """
     usable = (labelled.where("lang IS NOT NULL AND length(text) > 0")
               .select("lang", F.xxhash64("text").alias("digest"), F.substring("text", 1, 4096).alias("text")))
-    rows = bounded_sample(usable, max_labelled, "digest", "lang").toPandas()
+    rows = _share_of_each(usable, max_labelled).orderBy("digest", "lang").toPandas()
     return train([t.encode() for t in rows["text"]], list(rows["lang"])) if len(rows) else None
 
 

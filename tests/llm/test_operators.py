@@ -235,3 +235,11 @@ def test_languages_on_held_out_texts(spark, none):
     assert np.mean([got[i] == k for i, _, k in rows[100:]]) > 0.95
     assert got[500] == got[501] == "und"
     assert language.train_on(none.selectExpr("*", "text AS lang")) is None
+
+
+def test_each_language_has_a_share_of_the_texts_learned_from(spark):
+    rows = [(f"text {i}", "aa") for i in range(400)] + [("a copied text", "bb")] * 400 + [("one text", "cc")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    assert language.train_on(labelled, 12).languages == ["aa", "bb", "cc"]
+    chosen = language._share_of_each(labelled.selectExpr("lang", "xxhash64(text) AS digest", "text"), 12).collect()
+    assert Counter(r.lang for r in chosen) == {"aa": 4, "bb": 1, "cc": 1}
