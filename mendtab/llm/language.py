@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mendtab.llm.columns import map_batches, raw
@@ -22,6 +22,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 #: Windows judged at a time: their responses then fit the processor's cache.
 TOGETHER = 8
+#: Pieces of WINDOW characters to learn from in a text that is longer than all of them.
+PIECES = 16
 #: Labelled texts to learn from, at most; chosen by a hash of the text, as many for each language.
 MAX_LABELLED = 4000
 UNKNOWN = "und"
@@ -68,9 +70,9 @@ def cut_windows(data: np.ndarray) -> np.ndarray:
     return np.concatenate([whole, data[None, -WINDOW:]]) if len(data) % WINDOW else whole
 
 
-def train(texts: list[bytes], labels: list[str], steps: int = 600, batch: int = 64, rate: float = 0.01,
+def train(texts: list[list[bytes]], labels: list[str], steps: int = 600, batch: int = 64, rate: float = 0.01,
           seed: int = 0) -> ByteNetwork:
-    """Fit a network with Adam on random windows of ``texts``, whole and shortened ones."""
+    """Fit a network with Adam on random windows of ``texts``, whole and shortened ones; each text is a list of pieces."""
     rng = np.random.default_rng(seed)
     names = sorted(set(labels))
     target = np.array([names.index(x) for x in labels])
@@ -80,14 +82,15 @@ def train(texts: list[bytes], labels: list[str], steps: int = 600, batch: int =
     weights = [*model.filters, model.out, model.bias]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     groups = [np.flatnonzero(target == k) for k in range(len(names))]
-    arrays = [np.frombuffer(t, np.uint8) for t in texts]
+    arrays = [[np.frombuffer(piece, np.uint8) for piece in t] for t in texts]
     for step in range(1, steps + 1):
         chosen = np.array([rng.choice(groups[k]) for k in rng.integers(0, len(names), batch)])
         windows = np.full((batch, WINDOW), 32, np.uint8)
         for row, i in zip(windows, chosen, strict=True):
             size = WINDOW if rng.random() < 0.6 else int(rng.integers(8, WINDOW))
-            at = int(rng.integers(0, max(1, len(arrays[i]) - size + 1)))
-            part = arrays[i][at:at + size]
+            piece = arrays[i][rng.integers(len(arrays[i]))]
+            at = int(rng.integers(0, max(1, len(piece) - size + 1)))
+            part = piece[at:at + size]
             row[:len(part)] = part
         hidden, places = model.pooled(windows)
         error = softmax(hidden @ model.out + model.bias)
@@ -111,7 +114,7 @@ def train(texts: list[bytes], labels: list[str], steps: int = 600, batch: int =
 
 
 def _share_of_each(labelled: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` different texts of ``labelled`` (lang, digest, text), or one for each language if that is more.
+    """At most ``most`` different texts of ``labelled`` (lang, digest, pieces), or one for each language if that is more.
 
     Each language has an equal share, its texts with the smallest hashes; copies of a text count once. Rows are
     thinned out by their hash first, so no task holds more than a few times a share.
@@ -123,20 +126,28 @@ def _share_of_each(labelled: DataFrame, most: int) -> DataFrame:
     totals = F.broadcast(labelled.sparkSession.createDataFrame(sizes, "lang string, total long"))
     place = F.pmod(F.xxhash64("digest", "lang"), F.col("total"))
     few = (labelled.join(totals, "lang").withColumn("place", place).where(F.col("place") < 2 * share + 20)
-           .groupBy("lang", "digest", "place").agg(F.min("text").alias("text")))
+           .groupBy("lang", "digest", "place").agg(F.min("pieces").alias("pieces")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "digest"))
-    return few.withColumn("rank", rank).where(F.col("rank") <= share).select("lang", "digest", "text")
+    return few.withColumn("rank", rank).where(F.col("rank") <= share).select("lang", "digest", "pieces")
+
+
+def _pieces() -> Column:
+    """A short ``text`` as a whole, a longer one as pieces from random places, chosen by its ``digest``."""
+    text, size = F.col("text"), F.length("text")
+    cut = F.transform(F.sequence(F.lit(1), F.lit(PIECES)), lambda k: text.substr(
+        (F.pmod(F.xxhash64("digest", k), size - WINDOW + 1) + 1).cast("int"), F.lit(WINDOW)))
+    return F.when(size > PIECES * WINDOW, cut).otherwise(F.array(text))
 
 
 def train_on(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> ByteNetwork | None:
     """A network for the languages of ``labelled`` (text, lang); None without usable rows.
 
-    Uses the first 4,096 characters of at most ``max_labelled`` different texts, as many for each language.
+    Uses at most ``max_labelled`` different texts, as many for each language, and of long ones pieces from all over.
     """
     usable = (labelled.where("lang IS NOT NULL AND length(text) > 0")
-              .select("lang", F.xxhash64("text").alias("digest"), F.substring("text", 1, 4096).alias("text")))
+              .select("lang", F.xxhash64("text").alias("digest"), "text").withColumn("pieces", _pieces()))
     rows = _share_of_each(usable, max_labelled).orderBy("digest", "lang").toPandas()
-    return train([t.encode() for t in rows["text"]], list(rows["lang"])) if len(rows) else None
+    return train([[x.encode() for x in own] for own in rows["pieces"]], list(rows["lang"])) if len(rows) else None
 
 
 def identify_languages(docs: DataFrame, model: ByteNetwork | None) -> DataFrame:

@@ -241,5 +241,19 @@ def test_each_language_has_a_share_of_the_texts_learned_from(spark):
     rows = [(f"text {i}", "aa") for i in range(400)] + [("a copied text", "bb")] * 400 + [("one text", "cc")]
     labelled = spark.createDataFrame(rows, "text string, lang string")
     assert language.train_on(labelled, 12).languages == ["aa", "bb", "cc"]
-    chosen = language._share_of_each(labelled.selectExpr("lang", "xxhash64(text) AS digest", "text"), 12).collect()
+    chosen = language._share_of_each(labelled.selectExpr("lang", "xxhash64(text) AS digest", "array(text) AS pieces"), 12).collect()
     assert Counter(r.lang for r in chosen) == {"aa": 4, "bb": 1, "cc": 1}
+
+
+def test_languages_are_learned_from_all_parts_of_long_texts(spark):
+    rng = random.Random(7)
+    sounds = {"aa": ["ka", "ri", "mo", "tu"], "bb": ["sch", "ung", "ein", "ber"]}  # made-up languages
+
+    def text(lang, n):
+        return " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(n))
+
+    long = [("0123456789 " * 400 + text(k, 2000), k) for k in ["aa", "bb"] * 20]
+    model = language.train_on(spark.createDataFrame(long, "text string, lang string"))
+    rows = [(i, text(k, 40)) for i, k in enumerate(["aa", "bb"] * 20)]
+    got = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert all(r.lang_pred == ["aa", "bb"][r.doc_id % 2] for r in got)
