@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes handled at a time: NumPy's working arrays then stay near the processor's cache.
@@ -27,6 +27,11 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _ALL = (1 << 64) - 1
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Python workers on this machine find the package where this process found it."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
+
+
 def map_batches(df: DataFrame, function: Callable[[dict[str, pa.Array]], dict], schema: str) -> DataFrame:
     """Apply ``function`` to each record batch of ``df`` given as a dict of Arrow columns.
 
@@ -34,8 +39,7 @@ def map_batches(df: DataFrame, function: Callable[[dict[str, pa.Array]], dict],
     """
     if df.sparkSession.conf.get(_BATCH_ROWS) == "10000":  # Spark's default, too many for long texts
         df.sparkSession.conf.set(_BATCH_ROWS, "2000")
-    # Python workers on this machine find the package where this process found it.
-    df.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
+    let_workers_import(df.sparkSession)
     target = df.sparkSession.createDataFrame([], schema).schema
     names = target.names
 
@@ -119,19 +123,24 @@ class Words:
     code: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Find and hash all words of the texts in ``data``; ``lower`` treats A-Z as a-z."""
-    n = len(data)
+def word_ranges(offsets: np.ndarray, outside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, stop and text of each run of bytes not marked in ``outside``; a run ends with its text."""
+    n = len(outside)
     if not n:
-        none = np.zeros(0, np.int64)
-        return Words(none, none, none, none.astype(np.uint64))
-    inside = ~SPACE[data]
+        return (np.zeros(0, np.int64),) * 3
+    inside = ~outside
     first, last = np.ones(n, bool), np.ones(n, bool)
     first[1:], last[:-1] = ~inside[:-1], ~inside[1:]
     first[offsets[:-1][offsets[:-1] < n]] = True
     last[offsets[1:][offsets[1:] > 0] - 1] = True
     start, stop = np.flatnonzero(inside & first), np.flatnonzero(inside & last) + 1
-    return Words(start, stop, np.searchsorted(offsets, start, "right") - 1, _codes(data, start, stop, lower))
+    return start, stop, np.searchsorted(offsets, start, "right") - 1
+
+
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
+    """Find and hash all words of the texts in ``data``; ``lower`` treats A-Z as a-z."""
+    start, stop, text = word_ranges(offsets, SPACE[data])
+    return Words(start, stop, text, _codes(data, start, stop, lower))
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

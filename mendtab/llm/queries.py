@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from mendtab.llm.byte_pairs import encode_texts
 from mendtab.llm.chat import format_conversations, read_back
+from mendtab.llm.collocations import best_collocations, find_collocations
 from mendtab.llm.credentials import find_credentials
 from mendtab.llm.language import identify_languages, train_on
 from mendtab.llm.line_dedup import dedup_lines
 from mendtab.llm.near_duplicates import group_near_duplicates
 from mendtab.llm.packing import pack_documents
 from mendtab.llm.quality_rules import judge_quality
+from mendtab.llm.simhash import group_by_simhash
 from mendtab.llm.url_rules import ListedRule, judge_urls
+from mendtab.llm.whitening import fit_whitening, whiten_vectors
 from mendtab.session import scratch_path
 
 
@@ -108,3 +111,29 @@ def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train_on(docs.where(~held_out))
     return (identify_languages(docs, model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the first 8 whitened components, one row for each, with the share of variance of each."""
+    vectors = _table(spark, folder, "embeddings")
+    model = fit_whitening(vectors, components=8)
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, "
+                                         "identity_error double")
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    entries = whiten_vectors(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return entries.select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                          F.col("deviation").try_cast("long").alias("deviation"), "whitened", shares[F.col("at")].alias("explained"),
+                          F.lit(model.identity_error).alias("identity_error"))
+
+
+def group_documents_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints over runs of four words differ in at most 4 bits."""
+    groups = group_by_simhash(_table(spark, folder, "documents"), shingle_words=4, most_bits=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def list_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    best = best_collocations(find_collocations(_table(spark, folder, "documents"), min_count=10), 2000)
+    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
