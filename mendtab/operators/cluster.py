@@ -1,9 +1,10 @@
 """Fuzzy value clustering: group near-identical spellings of the same value.
 
 Work is on distinct values, never rows. Values with identical bigram sets are collapsed before
-pairing. Similar pairs come from an exact prefix-filter self-join on rare bigrams (or, for very
+pairing. Similar pairs come from an exact comparison of sets that share rare bigrams (or, for very
 large dictionaries, MinHash bands), components from repeated relinking to smaller nodes,
-and average-linkage clusters from a grouped pandas function per component.
+and average-linkage clusters from a grouped pandas function per component; a component too large for
+one task is clustered by many (:mod:`mendtab.operators.nearest_groups`).
 """
 
 from __future__ import annotations
@@ -17,12 +18,18 @@ from mendtab.functions.text import SIGNATURE_LENGTH, bigrams, jaccard, minhash,
 from mendtab.operators import linkage
 from mendtab.operators.components import connected_components
 from mendtab.operators.linkage import cluster_block
+from mendtab.operators.nearest_groups import link_groups
 from mendtab.session import ensure_checkpoint_dir
 
 K = ["table_name", "column_name"]
 # Two values are similar when 20 x common bigrams > 13 x all bigrams (Jaccard above 0.65).
 SIM_NUM, SIM_DEN = 13, 20
 LINKAGE_CUT = 0.35
+# Values of a block that one task clusters at most: its distances take 2 MB, its merges under a second.
+MOST_IN_TASK = 500
+# Bigram sets on each side of a comparison in one task.
+CELL = 1000
+PAIR_SCHEMA = "table_name string, column_name string, gid_a string, gid_b string, jaccard double"
 
 
 def column_values(items: list[tuple[str, str, DataFrame]]) -> DataFrame:
@@ -81,16 +88,33 @@ def _verify(cands: DataFrame, sets: DataFrame) -> DataFrame:
             .select(*K, "gid_a", "gid_b", (inter / union).alias("jaccard")))
 
 
-def similar_set_pairs(shingles: DataFrame) -> DataFrame:
-    """Exact pairs of distinct bigram sets above the threshold (prefix filtering, then verification)."""
+def _compare_in_cells(shingles: DataFrame, spanning: bool) -> DataFrame:
+    """Pairs of similar bigram sets ``(gid_a, gid_b, jaccard)``, or only enough of them to hold groups together.
+
+    Sets that share one of their rarest bigrams meet. A common bigram's sets are dealt to parts of about
+    ``CELL`` sets, and each two parts meet in a task of their own.
+    """
+    cloudpickle.register_pickle_by_value(linkage)
     sets = gram_sets(shingles)
-    tokens = _prefix_tokens(sets)
-    a = tokens.select(*K, "gram", F.col("gid").alias("gid_a"), F.col("n").alias("na"))
-    b = tokens.select(*K, "gram", F.col("gid").alias("gid_b"), F.col("n").alias("nb"))
-    cands = (a.join(b, [*K, "gram"]).where(F.col("gid_a") < F.col("gid_b"))
-             .where(F.lit(SIM_DEN) * F.least("na", "nb") > F.lit(SIM_NUM) * F.greatest("na", "nb"))
-             .select(*K, "gid_a", "gid_b").distinct())
-    return _verify(cands, sets)
+    tokens = _prefix_tokens(sets).join(sets.select(*K, "gid", "grams"), [*K, "gid"])
+    parts = (tokens.groupBy(*K, "gram").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+             .select(*K, "gram", F.ceil(F.col("k") / CELL).cast("int").alias("parts")))
+    own = F.pmod(F.xxhash64("gid"), "parts").cast("int").alias("own")
+    dealt = (tokens.join(parts, [*K, "gram"]).select(*K, "gram", "gid", "grams", own, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+    limit = SIM_NUM / SIM_DEN
+    pairs = dealt.groupBy(*K, "gram", "low", "high").applyInPandas(lambda cell: linkage.similar_in_cell(cell, limit, spanning), PAIR_SCHEMA)
+    return pairs.dropDuplicates([*K, "gid_a", "gid_b"])
+
+
+def similar_set_pairs(shingles: DataFrame) -> DataFrame:
+    """Exact pairs of distinct bigram sets above the threshold (prefix filtering, then comparison in cells)."""
+    return _compare_in_cells(shingles, spanning=False)
+
+
+def set_links(shingles: DataFrame) -> DataFrame:
+    """Some similar pairs of bigram sets, with the same connected components as all of them."""
+    return _compare_in_cells(shingles, spanning=True)
 
 
 def banded_set_pairs(shingles: DataFrame, bands: int = 32, rows_per_band: int = 4) -> DataFrame:
@@ -137,7 +161,7 @@ def similarity_blocks(shingles: DataFrame, pairs: DataFrame | None = None) -> Da
     ``block_id`` is the smallest value of the component. Components are found on bigram sets and
     expanded to the values that share them.
     """
-    set_pairs = similar_set_pairs(shingles) if pairs is None else pairs
+    set_pairs = set_links(shingles) if pairs is None else pairs
     comps = connected_components(set_pairs.select(*K, F.col("gid_a").alias("a"), F.col("gid_b").alias("b")), K)
     members = shingles.select(*K, "value", _gid(F.col("grams")).alias("gid"))
     # Values that share one bigram set form a component even without an edge to another set.
@@ -156,20 +180,36 @@ CLUSTER_SCHEMA = T.StructType([
 ])
 
 
-def cluster_values(shingles: DataFrame, blocks: DataFrame | None = None, threshold: float = LINKAGE_CUT) -> DataFrame:
+def cluster_values(shingles: DataFrame, blocks: DataFrame | None = None, threshold: float = LINKAGE_CUT,
+                   most_in_task: int = MOST_IN_TASK) -> DataFrame:
     """Average-linkage clusters (2+ members) within each block: ``value, cluster_id, distance``.
 
     Each raw value is one point whatever its row count; distances are recomputed from the bigram
-    sets inside the block, so non-edges count towards the means.
+    sets inside the block, so non-edges count towards the means. Blocks of more than ``most_in_task``
+    values are spread over tasks; they follow the same rule, but may settle ties in another order.
     """
     blocks = similarity_blocks(shingles) if blocks is None else blocks
     # Ship the small linkage module with the function, so executors need no installed package.
     cloudpickle.register_pickle_by_value(linkage)
-    points = blocks.join(shingles.select(*K, "value", "grams"), [*K, "value"])
-    return (points.select(*K, "block_id", "value", "grams")
-            .groupBy(*K, "block_id")
-            .applyInPandas(lambda pdf: cluster_block(pdf, threshold), CLUSTER_SCHEMA)
-            .drop("block_id"))
+    points = blocks.join(shingles.select(*K, "value", "grams"), [*K, "value"]).select(*K, "block_id", "value", "grams")
+    large = (blocks.groupBy(*K, "block_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most_in_task).drop("n"))
+    spread = not large.isEmpty()
+    in_task = points.join(large, [*K, "block_id"], "left_anti") if spread else points
+    clusters = (in_task.groupBy(*K, "block_id")
+                .applyInPandas(lambda pdf: cluster_block(pdf, threshold), CLUSTER_SCHEMA)
+                .drop("block_id"))
+    return clusters.unionByName(_cluster_large(points.join(large, [*K, "block_id"]), threshold)) if spread else clusters
+
+
+def _cluster_large(points: DataFrame, threshold: float) -> DataFrame:
+    """Clusters of blocks that are too large for one task, from their distinct bigram sets."""
+    members = points.withColumns({"block": F.concat_ws("\u0001", *K, "block_id"), "gid": _gid(F.col("grams"))}).checkpoint()
+    sets = (members.groupBy("block", "gid").agg(F.first("grams").alias("grams"), F.count(F.lit(1)).alias("weight"))
+            .withColumn("point", F.monotonically_increasing_id()).checkpoint())
+    found = (members.join(sets.select("block", "gid", "point"), ["block", "gid"])
+             .join(link_groups(sets, threshold), "point").select(*K, "value", "group", "distance"))
+    named = found.groupBy(*K, "group").agg(F.min("value").alias("cluster_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return found.join(named, [*K, "group"]).select(*K, "value", "cluster_id", "distance")
 
 
 def cluster_summary(dictionary: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -186,18 +226,20 @@ def cluster_summary(dictionary: DataFrame, clusters: DataFrame) -> DataFrame:
 
 def summarize(items: list[tuple[str, str, DataFrame]]) -> dict[str, DataFrame]:
     """Run the whole clustering for the chosen columns; returns every intermediate table."""
-    ensure_checkpoint_dir(items[0][2].sparkSession)
-    values = column_values(items)
+    return summarize_values(column_values(items))
+
+
+def summarize_values(values: DataFrame) -> dict[str, DataFrame]:
+    """:func:`summarize` for values that are already listed (``table_name, column_name, value``)."""
+    ensure_checkpoint_dir(values.sparkSession)
     # Each table is written to the checkpoint folder: later steps reuse it without recomputing the
     # lineage, and it survives the loss of an executor.
     dictionary = value_dictionary(values).checkpoint()
     shingles = value_shingles(dictionary).checkpoint()
-    set_pairs = similar_set_pairs(shingles).checkpoint()
-    blocks = similarity_blocks(shingles, set_pairs).checkpoint()
+    blocks = similarity_blocks(shingles).checkpoint()
     clusters = cluster_values(shingles, blocks).checkpoint()
     summary = cluster_summary(dictionary, clusters).checkpoint()
-    return {"dictionary": dictionary, "shingles": shingles, "set_pairs": set_pairs, "blocks": blocks,
-            "clusters": clusters, "summary": summary}
+    return {"dictionary": dictionary, "shingles": shingles, "blocks": blocks, "clusters": clusters, "summary": summary}
 
 
 def cluster_table(summary: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ class ColumnFacts:
     n_true: int = 0
     n_false: int = 0
     n_int: int = 0
+    n_long: int = 0  # of these, integers of up to 64 bits
     n_num: int = 0
     family_counts: dict = field(default_factory=dict)
     min: float | None = None
@@ -56,6 +57,11 @@ class ColumnFacts:
     def is_text(self) -> bool:
         return is_text(self.dtype)
 
+    @property
+    def fits_long(self) -> bool:
+        """Whether no integer of the column needs more than 64 bits."""
+        return self.n_int == self.n_long
+
 
 def _telling(v: Column) -> Column:
     """Text that may be a boolean token, number or date; long prose is none and needs no probing."""
@@ -100,6 +106,7 @@ def _text_facts(parts: list[tuple[int, DataFrame, list[tuple[int, str, T.DataTyp
 
     aggs = [F.sum(n).cast("long").alias("n_present"), weighted(v.isin(TRUE_TEXT)).alias("n_true"),
             weighted(v.isin(FALSE_TEXT)).alias("n_false"), weighted(is_integer_text(v)).alias("n_int"),
+            weighted(text_to_long(v).isNotNull()).alias("n_long"),
             weighted(is_dec).alias("n_num"), F.min(x).alias("min"), F.max(x).alias("max"),
             (F.sum(x * n) / F.sum(F.when(x.isNotNull(), n))).alias("mean")]
     aggs += [weighted(dated & D.parse_family(t, fam).isNotNull()).alias(f"date_{fam}") for fam in D.FAMILY_ORDER]
@@ -156,7 +163,7 @@ def tables_facts(tables: dict[str, DataFrame]) -> list[ColumnFacts]:
             if is_text(cf.dtype):
                 r = text.get((ti, i))
                 if r:
-                    for nm in ["n_present", "n_true", "n_false", "n_int", "n_num", "min", "max", "mean"]:
+                    for nm in ["n_present", "n_true", "n_false", "n_int", "n_long", "n_num", "min", "max", "mean"]:
                         setattr(cf, nm, r[nm])
                     cf.family_counts = {fam: r[f"date_{fam}"] for fam in D.FAMILY_ORDER}
             _decide_kind(cf)
@@ -207,13 +214,13 @@ def accepted_family(counts: dict, n_present: int, threshold_pct: int = 90) -> st
 def typed_value(cf: ColumnFacts, prefix: str = "") -> Column:
     """The column's present value in its working type.
 
-    Numeric text becomes bigint or double, text dates a timestamp (by the detected family),
-    NaN and missing tokens become NULL.
+    Numeric text becomes bigint, or double if it has fractions or integers beyond 64 bits; text dates
+    become timestamps (by the detected family), NaN and missing tokens NULL.
     """
     c = F.col(f"`{prefix}{cf.column_name}`")
     v = present(c, cf.dtype)
     if cf.kind == NUMERIC and cf.is_text:
-        return text_to_long(v) if cf.number_family == "integral" else text_to_double(v)
+        return text_to_long(v) if cf.number_family == "integral" and cf.fits_long else text_to_double(v)
     if cf.kind == DATE and cf.is_text:
         return D.parse_family(v, cf.family)
     if cf.kind == DATE:

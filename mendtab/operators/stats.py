@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mendtab.session import keep_table
+
 MAD_SCALE = 1.4826
 DIRECT_LIMIT = 100_000
 FINAL_LIMIT = 10_000
@@ -185,3 +187,35 @@ def approx_bounds(long_df: DataFrame, keys: list[str], value: str = "x", accurac
         out.append({**{k: r[k] for k in keys}, "median": m, "mad": d,
                     "lo": m - width * scale * d, "hi": m + width * scale * d, "n": r["n"]})
     return out
+
+
+def median_table(values: DataFrame, keys: list[str], value: str = "x", accuracy: int = 10_000) -> DataFrame:
+    """Exact median of the non-NULL values of any number of groups, as a table ``(keys..., median, n)``.
+
+    Quantile sketches of fixed size first bracket each median between two values. Then only the rows below
+    the bracket are counted, and the few values inside it (0.06 percent of a group's rows at the default
+    ``accuracy``) are sorted. Neither a group nor its distinct values are ever gathered in one task.
+    """
+    data = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("x"))
+    margin = 3 / accuracy  # three times the largest error of a sketch
+    bracket = F.percentile_approx("x", F.array(F.lit(0.5 - margin), F.lit(0.5 + margin)), accuracy)
+    sketch = keep_table(data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), bracket.alias("b")), "sketch")
+    inside = (data.join(sketch, keys).where(F.col("x") <= F.col("b")[1])
+              .groupBy(*keys, "n", F.when(F.col("x") >= F.col("b")[0], F.col("x")).alias("x")).agg(F.count(F.lit(1)).alias("c")))
+    order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("x")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("upto", F.sum("c").over(order))
+
+    def at(rank: str) -> Column:
+        return F.max(F.when(F.expr(f"upto - c <= {rank} AND upto > {rank}"), F.col("x")))
+
+    return ranked.groupBy(*keys, "n").agg(((at("(n - 1) div 2") + at("n div 2")) / 2).alias("median")).select(*keys, "median", "n")
+
+
+def bounds_table(values: DataFrame, keys: list[str], value: str = "x", width: float = 2.0, scale: float = MAD_SCALE) -> DataFrame:
+    """Median, MAD and Hampel interval for any number of groups: ``(keys..., n, median, mad, lo, hi)``."""
+    medians = keep_table(median_table(values, keys, value), "medians")
+    x = F.col(value).cast("double")
+    away = values.join(medians, keys).select(*keys, F.when(x == F.col("median"), 0.0).otherwise(F.abs(x - F.col("median"))).alias("away"))
+    mads = median_table(away, keys, "away").select(*keys, F.col("median").alias("mad"))
+    reach = F.lit(width * scale) * F.col("mad")
+    return medians.join(mads, keys).select(*keys, "n", "median", "mad", (F.col("median") - reach).alias("lo"), (F.col("median") + reach).alias("hi"))

@@ -11,13 +11,14 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendtab.operators import enforce as E
 from mendtab.operators.discover import discover_foreign_keys, discover_fds, discover_order_constraints
 from mendtab.operators.outliers import date_bounds, numeric_bounds
-from mendtab.operators.profile import DATE, NUMERIC, profile_tables, tables_facts, typed_value
+from mendtab.functions.missing import present
+from mendtab.operators.profile import DATE, NUMERIC, ColumnFacts, profile_tables, tables_facts, typed_value
 from mendtab.operators.discover import suggest_cluster_columns
 from mendtab.policy import (DUP_FLAG, DUP_INFO, FLAG, FLAG_ALL, FLAG_EXCEPT_FIRST, IGNORE, REMOVE,
                             REMOVE_ALL, REMOVE_EXCEPT_FIRST, SET_NULL, Policy)
@@ -171,8 +172,12 @@ def typed_table(df: DataFrame, facts, keep_text: Collection[str] = ()) -> DataFr
     """Rewrite text dates as timestamps by their detected family and numeric text as numbers.
 
     Missing tokens in these columns become NULL; other columns and those in ``keep_text`` are unchanged.
+    Numeric text with integers beyond 64 bits stays text, so that no digit is lost.
     """
-    changes = {f.column_name: typed_value(f) for f in facts if f.kind in (DATE, NUMERIC) and f.is_text and f.column_name not in keep_text}
+    def typed(f: ColumnFacts) -> Column:
+        return typed_value(f) if f.fits_long else present(F.col(f"`{f.column_name}`"), f.dtype)
+
+    changes = {f.column_name: typed(f) for f in facts if f.kind in (DATE, NUMERIC) and f.is_text and f.column_name not in keep_text}
     return df.withColumns(changes) if changes else df
 
 

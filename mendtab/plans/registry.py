@@ -302,12 +302,16 @@ def review_and_canonicalize_visits(spark: SparkSession, folder: str, out_path: s
     return spark.read.parquet(path)
 
 
+def drug_spellings(treatments: DataFrame) -> DataFrame:
+    """Drug names and the elected name of each one's cluster: ``(column_name, value, replacement)``."""
+    summary = C.summarize([("treatments", "drug", treatments)])["summary"]
+    return summary.select("column_name", "value", F.col("canonical").alias("replacement"))
+
+
 def canonicalize_values(spark: SparkSession, folder: str) -> DataFrame:
     """Treatments with every drug spelling variant replaced by its cluster's elected value."""
     treatments = read_table(spark, folder, "treatments")
-    summary = C.summarize([("treatments", "drug", treatments)])["summary"]
-    mapping = summary.select("column_name", "value", F.col("canonical").alias("replacement"))
-    return E.canonicalize_values(treatments, mapping, {"drug": "drug"})
+    return E.canonicalize_values(treatments, drug_spellings(treatments), {"drug": "drug"})
 
 
 # ---------------------------------------------------------------- enforcement

@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job in this library relies on: UTC wall-clock time, adaptive execution with
 #: skew-join splitting, and ANSI mode (the default in Spark 4) so bad casts never pass silently.
@@ -73,3 +73,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the checkpoint folder for intermediate tables of one run."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
+
+
+def keep_table(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written under the checkpoint folder and read again: computed once, and safe from lost executors."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -124,3 +124,47 @@ def test_clusters_match_naive_average_linkage(spark, sf001):
         assert r["canonical"] == top
         total = sum(counts[(r["column_name"], v)] for v in members)
         assert r["dominance"] == round(100.0 * counts[(r["column_name"], top)] / total, 2)
+
+
+def _keeps_both_laws(groups, grams, cut=0.35):
+    """Whether groups are on average nearer than ``cut`` inside, and no two of them are to each other."""
+    import numpy as np
+    names = [v for g in groups for v in g]
+    own = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
+    kinds = sorted({x for v in names for x in grams[v]})
+    held = np.array([[k in grams[v] for k in kinds] for v in names], float)
+    both = held @ held.T
+    far = 1 - both / (held.sum(1)[:, None] + held.sum(1)[None, :] - both)
+    member = np.eye(len(groups))[own]
+    sizes = member.sum(0)
+    sums = member.T @ far @ member
+    cross = sums / np.outer(sizes, sizes) + 9 * np.eye(len(groups))
+    inner = sums.diagonal() / np.maximum(1, sizes * (sizes - 1))
+    return cross.min() >= cut - 1e-9 and inner.max() < cut + 1e-9, dict(zip(map(min, groups), inner.tolist()))
+
+
+def _numbered(spark, n):
+    """Names made up from a template, so that nearly all of them hang together."""
+    rows = [("t", "c", f"Supplier#{k * 7919 % 100_000:09d}") for k in range(n)] + [("t", "c", "supplier 000000000")]
+    return C.value_shingles(C.value_dictionary(spark.createDataFrame(rows, "table_name string, column_name string, value string")))
+
+
+def test_a_block_spread_over_tasks_keeps_the_laws_of_average_linkage(spark, monkeypatch):
+    from mendtab.operators import nearest_groups
+    monkeypatch.setattr(nearest_groups, "SIDE", 40)
+    monkeypatch.setattr(C, "CELL", 30)
+    shingles = _numbered(spark, 150)
+    grams = {r.value: set(r.grams) for r in shingles.collect()}
+    blocks = C.similarity_blocks(shingles).checkpoint()
+    found = C.cluster_values(shingles, blocks, most_in_task=0).collect()
+    groups = {}
+    for r in found:
+        groups.setdefault(r.cluster_id, []).append(r.value)
+    assert all(min(g) == k and len(g) > 1 for k, g in groups.items())
+    for block in {r.block_id for r in blocks.collect()}:
+        members = {r.value for r in blocks.collect() if r.block_id == block}
+        own = [g for g in groups.values() if g[0] in members]
+        alone = [[v] for v in members - {v for g in own for v in g}]
+        fine, inner = _keeps_both_laws(own + alone, grams)
+        assert fine
+        assert all(abs(r.distance - inner[r.cluster_id]) < 1e-9 for r in found if r.value in members)
