@@ -78,9 +78,11 @@ def fingerprint_texts(docs: DataFrame, column: str = "text", others: tuple[str,
     """All columns of ``docs`` but the texts, with ``fingerprint`` for ``column``.
 
     For each name in ``others``, another text column, ``<name>_fingerprint`` and ``<name>_likeness``
-    compare it with ``column``. NULL texts count as empty; all empty texts are equal.
+    compare it with ``column``. NULL texts count as empty; all empty texts are equal. Columns that already
+    have one of these names are replaced.
     """
-    rest = [f for f in docs.schema.fields if f.name not in {column, *others}]
+    made = {"fingerprint", *[f"{n}_{x}" for n in others for x in ("fingerprint", "likeness")]}
+    rest = [f for f in docs.schema.fields if f.name not in {column, *others} and f.name.lower() not in {m.lower() for m in made}]
 
     def run(columns: dict[str, pa.Array]) -> dict:
         own = fingerprints(columns[column])

@@ -165,10 +165,10 @@ class _Filters:
 
 
 def _spared(columns: dict[str, pa.Array], n: int) -> list[set[bytes]]:
-    """Keys of the common lines that each text keeps: those in the column ``spared``, if there is one."""
-    if "spared" not in columns:
+    """Keys of the common lines that each text keeps: those in the column ``__spared_lines``, if there is one."""
+    if "__spared_lines" not in columns:
         return [set()] * n
-    return [{struct.pack("<qq", k["low"], k["high"]) for k in own or []} for own in columns["spared"].to_pylist()]
+    return [{struct.pack("<qq", k["low"], k["high"]) for k in own or []} for own in columns["__spared_lines"].to_pylist()]
 
 
 def _keep(text: bytes | None, common: list[bool]) -> tuple[int, int, bytes]:
@@ -186,7 +186,7 @@ def _result(rows: list[tuple[int, int, bytes]], columns: dict[str, pa.Array]) ->
 
 def _schema(docs: DataFrame) -> str:
     own = {"n_lines": "long", "n_dropped": "long", "text": "string"}
-    rest = {f.name: f.dataType.simpleString() for f in docs.schema.fields if f.name not in {*own, "spared"}}
+    rest = {f.name: f.dataType.simpleString() for f in docs.schema.fields if f.name not in {*own, "__spared_lines"}}
     return ", ".join(f"`{name}` {kind}" for name, kind in (rest | own).items())
 
 
@@ -195,7 +195,7 @@ def drop_common_lines(docs: DataFrame, index: LineIndex, max_sent_bytes: int = M
 
     Other columns stay; columns of those two names are replaced. ``n_lines`` counts the lines before; kept lines stay in order and unchanged. A NULL or empty text
     is one empty line and comes out empty. A text of common lines only also comes out empty. A column
-    ``spared`` (low, high) lists common lines that a row keeps all the same; it is not in the result.
+    ``__spared_lines`` (low, high) lists common lines that a row keeps all the same; it is not in the result.
     """
     size = index.filters.agg(F.sum(F.length("data"))).first()[0] or 0
     if size > max_sent_bytes:
@@ -236,28 +236,28 @@ def _drop_by_join(docs: DataFrame, index: LineIndex) -> DataFrame:
         pairs = {(xxhash.xxh3_128_hexdigest(t or b""), k)
                  for t in columns["text"].cast(pa.binary()).to_pylist() for k in line_keys(t) if k}
         found = _arrays([k for _, k in pairs])
-        return {"line_digest": [d for d, _ in pairs], "low": pa.array(found["low"]), "high": pa.array(found["high"])}
+        return {"__text_digest": [d for d, _ in pairs], "low": pa.array(found["low"]), "high": pa.array(found["high"])}
 
     def digest(columns: dict[str, pa.Array]) -> dict:
-        return columns | {"line_digest": [xxhash.xxh3_128_hexdigest(t or b"")
+        return columns | {"__text_digest": [xxhash.xxh3_128_hexdigest(t or b"")
                                           for t in columns["text"].cast(pa.binary()).to_pylist()]}
 
     def drop(columns: dict[str, pa.Array]) -> dict:
         rows = []
         texts = columns["text"].to_pylist()
-        for text, lost, kept in zip(texts, columns["line_keys"].to_pylist(), _spared(columns, len(texts)), strict=True):
+        for text, lost, kept in zip(texts, columns["__common_keys"].to_pylist(), _spared(columns, len(texts)), strict=True):
             data, common = (text or "").encode(), {(k["low"], k["high"]) for k in lost or []}
             rows.append(_keep(data, [bool(k) and tuple(_arrays([k])[0].tolist()) in common and k not in kept
                                      for k in line_keys(data)]))
         return _result(rows, columns)
 
     common = index.counts.where(F.col("n_docs") >= index.min_docs).select("low", "high")
-    held = map_batches(docs.select("text"), keys, "line_digest string, low long, high long").distinct()
-    lost = (held.join(common, ["low", "high"]).groupBy("line_digest")
-            .agg(F.collect_list(F.struct("low", "high")).alias("line_keys")))
+    held = map_batches(docs.select("text"), keys, "__text_digest string, low long, high long").distinct()
+    lost = (held.join(common, ["low", "high"]).groupBy("__text_digest")
+            .agg(F.collect_list(F.struct("low", "high")).alias("__common_keys")))
     given = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    marked = map_batches(docs, digest, f"{given}, line_digest string")
-    return map_batches(marked.join(lost, "line_digest", "left"), drop, _schema(docs))
+    marked = map_batches(docs, digest, f"{given}, __text_digest string")
+    return map_batches(marked.join(lost, "__text_digest", "left"), drop, _schema(docs))
 
 
 def dedup_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
@@ -274,9 +274,9 @@ def dedup_lines_but_first(docs: DataFrame, min_docs: int = 10, max_sent_bytes: i
     ensure_checkpoint_dir(spark)
     found = count_lines_and_holders(docs).checkpoint()
     path = scratch_path(spark, "spared-lines")
-    (found.where(F.col("n_docs") >= min_docs).groupBy("first_id")
-     .agg(F.collect_list(F.struct("low", "high")).alias("spared")).write.parquet(path))
+    (found.where(F.col("n_docs") >= min_docs).groupBy(F.col("first_id").alias("__first_holder"))
+     .agg(F.collect_list(F.struct("low", "high")).alias("__spared_lines")).write.parquet(path))
     # Read from files, its size is known, so a small table is sent to the texts and they are not shuffled.
     spared = spark.read.parquet(path)
-    marked = docs.join(spared, F.col("doc_id").eqNullSafe(F.col("first_id")), "left").drop("first_id")
+    marked = docs.join(spared, F.col("doc_id").eqNullSafe(F.col("__first_holder")), "left").drop("__first_holder")
     return drop_common_lines(marked, _index_of(found.drop("first_id"), min_docs), max_sent_bytes)

@@ -19,8 +19,8 @@ from mendtab.llm.columns import map_batches
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Tokens of a URL that mining and matching use, from the host's end and the path's beginning.
-HOST_PARTS, PATH_PARTS = 4, 4
+#: Tokens of a labelled URL from which rules are learned: the rarest of those that are common enough for rules.
+MOST_LEARNED = 10
 
 
 @dataclass(frozen=True)
@@ -44,10 +44,9 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 def url_tokens() -> Column:
     """Distinct tokens of ``host`` and ``path``: ``host:...`` and ``path:...``; numbers are all alike."""
-    host = F.transform(F.slice(F.reverse(F.split("host", r"\.")), 1, HOST_PARTS), lambda x: F.concat(F.lit("host:"), x))
+    host = F.transform(F.split("host", r"\."), lambda x: F.concat(F.lit("host:"), x))
     names = F.filter(F.split("path", "/"), lambda x: x != "")
-    path = F.transform(F.slice(names, 1, PATH_PARTS),
-                       lambda x: F.concat(F.lit("path:"), F.regexp_replace(x, "[0-9]+", "0")))
+    path = F.transform(names, lambda x: F.concat(F.lit("path:"), F.regexp_replace(x, "[0-9]+", "0")))
     return F.array_distinct(F.concat(host, path))
 
 
@@ -62,11 +61,14 @@ class MinedRule:
 def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.95) -> list[MinedRule]:
     """Rules from ``labelled`` (tokens, verdict): token sets that come with one verdict.
 
-    ``min_support`` is the share of labelled URLs that have the tokens and the verdict. As a URL has at
-    most eight tokens, there are at most 255 / ``min_support`` rules, whatever the number of URLs. A
-    rule goes if a part of its tokens does as well.
+    ``min_support`` is the share of labelled URLs that have the tokens and the verdict. Rarer tokens are in no
+    rule and are dropped first. As at most ``MOST_LEARNED`` tokens of a URL are learned from, there are at most
+    1,023 / ``min_support`` rules, whatever the number of URLs. A rule goes if a part of its tokens does as well.
     """
-    items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
+    counts = labelled.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    common = [r.token for r in counts.where(F.col("n") >= min_support * labelled.count()).orderBy("n", "token").collect()]
+    chosen = F.filter(F.array(*map(F.lit, common)).cast("array<string>"), lambda x: F.array_contains("tokens", x))
+    items = labelled.withColumn("tokens", F.slice(chosen, 1, MOST_LEARNED)).select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     found = (model.associationRules.where(F.col("consequent")[0].startswith("verdict:"))
              .where(~F.exists("antecedent", lambda x: x.startswith("verdict:"))).collect())

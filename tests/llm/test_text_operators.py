@@ -257,3 +257,24 @@ def test_languages_are_learned_from_all_parts_of_long_texts(spark):
     rows = [(i, text(k, 40)) for i, k in enumerate(["aa", "bb"] * 20)]
     got = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert all(r.lang_pred == ["aa", "bb"][r.doc_id % 2] for r in got)
+
+
+def test_columns_with_the_names_of_working_columns(spark):
+    """Extra columns whose names the operators use or return."""
+    rows = [(k, "shared\nown %d" % k, 1, 2, "x") for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, first_id int, spared int, fingerprint string")
+    kept = line_dedup.dedup_lines_but_first(docs, 3).collect()
+    assert sorted((r.doc_id, r.text, r.first_id, r.spared) for r in kept) == [
+        (0, "shared\nown 0", 1, 2), (1, "own 1", 1, 2), (2, "own 2", 1, 2)]
+    made = fingerprints.fingerprint_texts(docs).collect()
+    assert len({r.fingerprint for r in made}) == 3
+
+
+def test_url_rules_rest_on_deep_names(spark):
+    """Made-up URLs whose verdict depends on the seventh name of their paths."""
+    pages = [(k, f"http://a.b.c.d.e.org/1/2/3/4/5/6/{'good' if k % 2 else 'bad'}/{k}") for k in range(40)]
+    frame = spark.createDataFrame([(*p, "block" if p[0] % 2 == 0 else "allow") for p in pages], "page_id long, url string, verdict string")
+    host, path = url_rules.url_parts(frame["url"])
+    tokens = frame.withColumns({"host": host, "path": path}).select(url_rules.url_tokens().alias("tokens"), "verdict")
+    index = url_rules.RuleIndex(url_rules.mine_rules(tokens))
+    assert index.verdict(["path:bad", "host:org"]) == "block" and index.verdict(["path:good"]) == "allow"
