@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mendtab.functions.dates import format_date
-from mendtab.functions.missing import is_fractional, is_text
+from mendtab.functions.missing import is_fractional, is_text, present
 from mendtab.functions.numbers import text_to_double
 from mendtab.policy import (DUP_FLAG, DUP_INFO, FD_FLAG, FD_INFO, FK_FLAG, FK_INFO, FUTURE_FLAG,
                             FUTURE_INFO, NULL_FLAG, NULL_INFO, ORDER_FLAG, ORDER_INFO, OUTLIER_FLAG,
@@ -105,9 +107,13 @@ def fk_remove(df: DataFrame, rules: list[ForeignKey]) -> DataFrame:
 # ---------------------------------------------------------------- order rules
 
 def _larger(df: DataFrame, one: str, two: str) -> Column:
-    """Whether ``one`` exceeds ``two``; text that holds two numbers is compared by their values."""
+    """Whether ``one`` exceeds ``two``; text that holds two numbers is compared by their values.
+
+    Tokens for missing values, such as ``NA``, are no larger or smaller than anything.
+    """
     if is_text(df.schema[one].dataType) and is_text(df.schema[two].dataType):
-        return F.coalesce(text_to_double(q(one)) > text_to_double(q(two)), q(one) > q(two))
+        a, b = (present(q(c), df.schema[c].dataType) for c in (one, two))
+        return F.coalesce(text_to_double(a) > text_to_double(b), a > b)
     return q(one) > q(two)
 
 
@@ -133,29 +139,24 @@ def fd_message(lhs: list[str], rhs: str) -> str:
 def _fd_marks(df: DataFrame, rules: list[tuple[list[str], str]]) -> tuple[DataFrame, list[Column], list[str]]:
     """Mark every row of a left-side group holding two or more distinct non-NULL right values.
 
-    Conflicting groups are found by a grouped min/max (combined map-side) and joined back.
+    Conflicting groups are found by grouped minima and maxima (combined map-side) and joined back, once for
+    all rules with the same left side.
     """
     out = df
-    viols, helpers = [], []
-    for i, (lhs, rhs) in enumerate(rules):
+    viols: dict[int, Column] = {}
+    helpers = []
+    for i, lhs in enumerate(dict.fromkeys(tuple(l) for l, _ in rules)):
+        own = [n for n, (l, _) in enumerate(rules) if tuple(l) == lhs]
         keys = [f"{_P}fd{i}_{j}" for j in range(len(lhs))]
-        hit = f"{_P}fdhit{i}"
-        r = value_present(df, rhs)
-        cond = r.isNotNull()
-        for c in lhs:
-            cond = cond & value_present(df, c).isNotNull()
-        conflicts = (df.where(cond)
-                     .groupBy(*[q(c).alias(k) for c, k in zip(lhs, keys)])
-                     .agg((F.min(r) != F.max(r)).alias(hit))
-                     .where(F.col(hit)))
-        join_cond = None
-        for c, k in zip(lhs, keys):
-            e = q(c) == F.col(k)
-            join_cond = e if join_cond is None else join_cond & e
-        out = out.join(conflicts, join_cond, "left")
-        viols.append(F.col(hit).isNotNull())
-        helpers += keys + [hit]
-    return out, viols, helpers
+        hits = [f"{_P}fdhit{n}" for n in own]
+        given = reduce(and_, [value_present(df, c).isNotNull() for c in lhs])
+        differ = [F.coalesce(F.min(r) != F.max(r), F.lit(False)).alias(hit)
+                  for r, hit in zip([value_present(df, rules[n][1]) for n in own], hits)]
+        conflicts = df.where(given).groupBy(*[q(c).alias(k) for c, k in zip(lhs, keys)]).agg(*differ).where(reduce(or_, map(F.col, hits)))
+        out = out.join(conflicts, reduce(and_, [q(c) == F.col(k) for c, k in zip(lhs, keys)]), "left")
+        viols |= {n: F.coalesce(F.col(hit), F.lit(False)) for n, hit in zip(own, hits)}
+        helpers += keys + hits
+    return out, [viols[n] for n in range(len(rules))], helpers
 
 
 def fd_flag(df: DataFrame, rules: list[tuple[list[str], str]]) -> DataFrame:

@@ -16,7 +16,7 @@ from mendtab.functions import dates as D
 from mendtab.functions.missing import (is_date_type, is_fractional, is_integral, is_numeric_type,
                                        is_text, present)
 from mendtab.functions.numbers import is_decimal_text, is_integer_text, text_to_double, text_to_long
-from mendtab.operators.stats import value_counts, weighted_medians
+from mendtab.operators.stats import median_table
 
 EMPTY, BOOLEAN, NUMERIC, DATE, STRING, OTHER = "empty", "boolean", "numeric", "date", "string", "other"
 
@@ -292,7 +292,7 @@ def profile_missing(tables: dict[str, DataFrame], facts: list[ColumnFacts] | Non
 
 
 def numeric_medians(tables: dict[str, DataFrame], facts: list[ColumnFacts]) -> dict[tuple, float]:
-    """Exact median of every numeric-kind column, all tables in one value-count job."""
+    """Exact median of every numeric-kind column, all tables together."""
     longs = []
     for name, df in tables.items():
         cols = [f for f in facts if f.table_name == name and f.kind == NUMERIC]
@@ -307,7 +307,7 @@ def numeric_medians(tables: dict[str, DataFrame], facts: list[ColumnFacts]) -> d
     for other in longs[1:]:
         long_df = long_df.unionByName(other)
     keys = ["table_name", "column_name"]
-    return {k: m for k, (m, _) in weighted_medians(value_counts(long_df, keys), keys).items()}
+    return {(r["table_name"], r["column_name"]): r["median"] for r in median_table(long_df, keys).collect()}
 
 
 NUMERIC_SCHEMA = ("table_name string, column_name string, n_missing bigint, min double, max double, "

@@ -1,192 +1,17 @@
-"""Exact and approximate robust statistics (median, MAD) for many columns at once.
-
-Values arrive as a long table ``(key..., x)``. Exact medians first collapse it to distinct values
-with their counts, a distributed aggregation with map-side combine. A key whose distinct values are
-few (a proven bound, checked by a count) gets its median from a frequency-weighted ``percentile``.
-Other keys use histogram narrowing: each round buckets the remaining value range into equal-width
-bins, collects only per-bin counts (keys x bins rows) and keeps the bin that holds the wanted rank.
-No task or driver ever holds a whole column.
+"""Exact and approximate robust statistics (median, MAD) for many columns or groups at once.
+
+Values arrive as a long table ``(key..., x)`` without NaN. Exact medians take two passes: quantile sketches
+bracket each median, then counts settle it. No task or driver ever holds a whole column or group.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mendtab.session import keep_table
 
 MAD_SCALE = 1.4826
-DIRECT_LIMIT = 100_000
-FINAL_LIMIT = 10_000
-BUCKETS = 1024
-
-
-def value_counts(long_df: DataFrame, keys: list[str], value: str = "x") -> DataFrame:
-    """Distinct non-null values per key with their row counts: ``(key..., x, n)``."""
-    return (long_df.where(F.col(value).isNotNull())
-            .groupBy(*keys, F.col(value).alias("x")).agg(F.count(F.lit(1)).alias("n")))
-
-
-def _key_frame(spark: SparkSession, counts: DataFrame, keys: list[str], rows: list[tuple],
-               extra: list[tuple[str, T.DataType]]) -> DataFrame:
-    fields = [T.StructField(k, counts.schema[k].dataType) for k in keys]
-    fields += [T.StructField(name, dtype) for name, dtype in extra]
-    return spark.createDataFrame(rows, T.StructType(fields))
-
-
-def weighted_medians(counts: DataFrame, keys: list[str]) -> dict[tuple, tuple[float, int]]:
-    """Exact median (mean of the two middle values for an even count) per key.
-
-    ``counts`` has columns ``key..., x (double), n (row count)``. Returns ``{key: (median, rows)}``
-    for keys with at least one value.
-    """
-    spark = counts.sparkSession
-    counts = counts.select(*keys, F.col("x").cast("double").alias("x"), F.col("n").cast("long").alias("n"))
-    stats = (counts.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("total"))
-             .collect())
-    result: dict[tuple, tuple[float, int]] = {}
-    small = [tuple(r[k] for k in keys) for r in stats if r["d"] <= DIRECT_LIMIT]
-    big = [(tuple(r[k] for k in keys), r["total"]) for r in stats if r["d"] > DIRECT_LIMIT]
-    totals = {tuple(r[k] for k in keys): r["total"] for r in stats}
-    if small:
-        chosen = _key_frame(spark, counts, keys, small, [])
-        rows = (counts.join(F.broadcast(chosen), keys)
-                .groupBy(*keys).agg(F.expr("percentile(x, 0.5, n)").alias("m"))
-                .collect())
-        for r in rows:
-            key = tuple(r[k] for k in keys)
-            result[key] = (float(r["m"]), totals[key])
-    if big:
-        targets = []
-        for key, total in big:
-            targets.append((key, (total - 1) // 2))
-            targets.append((key, total // 2))
-        values = kth_values(counts, keys, targets)
-        for key, total in big:
-            result[key] = ((values[(key, (total - 1) // 2)] + values[(key, total // 2)]) / 2.0, total)
-    return result
-
-
-def kth_values(counts: DataFrame, keys: list[str], targets: list[tuple[tuple, int]]) -> dict:
-    """The k-th smallest value (0-based, rows expanded by count) for each ``(key, k)`` target."""
-    spark = counts.sparkSession
-    counts = counts.persist()
-    try:
-        bounds = counts.groupBy(*keys).agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
-        ranges = {tuple(r[k] for k in keys): (r["lo"], r["hi"]) for r in bounds}
-        state = {i: {"key": key, "orig_k": k, "k": k, "lo": ranges[key][0], "hi": ranges[key][1]}
-                 for i, (key, k) in enumerate(dict.fromkeys(targets))}
-        answers: dict = {}
-        while state:
-            _narrow_once(spark, counts, keys, state)
-            for tid in [t for t, s in state.items() if "done" in s]:
-                s = state.pop(tid)
-                answers[(s["key"], s["orig_k"])] = s["done"]
-        return answers
-    finally:
-        counts.unpersist()
-
-
-def _narrow_once(spark: SparkSession, counts: DataFrame, keys: list[str], state: dict) -> None:
-    """One histogram round: shrink every open target to the bin holding its rank."""
-    frame = _key_frame(spark, counts, keys,
-                       [(*s["key"], tid, s["lo"], s["hi"]) for tid, s in state.items()],
-                       [("tid", T.LongType()), ("lo", T.DoubleType()), ("hi", T.DoubleType())])
-    # Infinite values have bins of their own, so that the next range is finite.
-    most = F.lit(sys.float_info.max)
-    lo, hi = F.greatest("lo", -most), F.least("hi", most)
-    width = hi / 2 - lo / 2
-    bucket = (F.when(F.col("x") < -most, -1).when(F.col("x") > most, BUCKETS)
-              .when(width > 0, F.least(F.floor((F.col("x") / 2 - lo / 2) / width * BUCKETS), F.lit(BUCKETS - 1)))
-              .otherwise(0))
-    hist = (counts.join(F.broadcast(frame), keys)
-            .where(F.col("x").between(F.col("lo"), F.col("hi")))
-            .groupBy("tid", bucket.alias("b"))
-            .agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("dv"),
-                 F.min("x").alias("bmin"), F.max("x").alias("bmax"))
-            .collect())
-    per_target: dict[int, list] = {}
-    for r in hist:
-        per_target.setdefault(r["tid"], []).append(r)
-    for tid, rows in per_target.items():
-        s = state[tid]
-        before = 0
-        for r in sorted(rows, key=lambda r: r["b"]):
-            if before + r["cnt"] > s["k"]:
-                s["k"] -= before
-                s["lo"], s["hi"] = r["bmin"], r["bmax"]
-                if r["dv"] == 1:
-                    s["done"] = r["bmin"]
-                elif r["dv"] <= FINAL_LIMIT:
-                    s["done"] = _pick_rank(counts, keys, s)
-                break
-            before += r["cnt"]
-
-
-def _pick_rank(counts: DataFrame, keys: list[str], s: dict) -> float:
-    """Finish a target whose range holds at most FINAL_LIMIT distinct values."""
-    cond = F.col("x").between(s["lo"], s["hi"])
-    for k, v in zip(keys, s["key"]):
-        cond = cond & (F.col(k) == F.lit(v))
-    before = 0
-    for r in counts.where(cond).select("x", "n").orderBy("x").collect():
-        if before + r["n"] > s["k"]:
-            return r["x"]
-        before += r["n"]
-    raise RuntimeError("rank outside the narrowed range")
-
-
-def robust_bounds(long_df: DataFrame, keys: list[str], value: str = "x", width: float = 2.0,
-                  scale: float = MAD_SCALE) -> list[dict]:
-    """Median, MAD and the interval median -/+ width x scale x MAD per key (Hampel interval).
-
-    ``long_df`` has one row per present value. Keys with no value are absent from the result.
-    """
-    counts = value_counts(long_df, keys, value).persist()
-    try:
-        medians = weighted_medians(counts, keys)
-        if not medians:
-            return []
-        spark = counts.sparkSession
-        mframe = _key_frame(spark, counts, keys, [(*k, m) for k, (m, _) in medians.items()],
-                            [("m", T.DoubleType())])
-        deviations = (counts.join(F.broadcast(mframe), keys)
-                      .select(*keys, F.when(F.col("x") == F.col("m"), 0.0).otherwise(F.abs(F.col("x").cast("double") - F.col("m"))).alias("x"), "n")
-                      .groupBy(*keys, "x").agg(F.sum("n").alias("n")))
-        mads = weighted_medians(deviations, keys)
-    finally:
-        counts.unpersist()
-    out = []
-    for key, (m, total) in medians.items():
-        mad = mads[key][0]
-        out.append({**dict(zip(keys, key)), "median": m, "mad": mad,
-                    "lo": m - width * scale * mad, "hi": m + width * scale * mad, "n": total})
-    return out
-
-
-def approx_bounds(long_df: DataFrame, keys: list[str], value: str = "x", accuracy: int = 10_000,
-                  width: float = 2.0, scale: float = MAD_SCALE) -> list[dict]:
-    """Like :func:`robust_bounds` with approximate medians (rank error about 1/accuracy).
-
-    Two passes over the data with bounded memory per key, for very large tables.
-    """
-    data = long_df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("x"))
-    med = (data.groupBy(*keys)
-           .agg(F.percentile_approx("x", 0.5, accuracy).alias("m"), F.count(F.lit(1)).alias("n")))
-    mad = (data.join(F.broadcast(med), keys)
-           .groupBy(*keys)
-           .agg(F.first("m").alias("m"), F.first("n").alias("n"),
-                F.percentile_approx(F.abs(F.col("x") - F.col("m")), 0.5, accuracy).alias("mad")))
-    out = []
-    for r in mad.collect():
-        m, d = float(r["m"]), float(r["mad"])
-        out.append({**{k: r[k] for k in keys}, "median": m, "mad": d,
-                    "lo": m - width * scale * d, "hi": m + width * scale * d, "n": r["n"]})
-    return out
 
 
 def median_table(values: DataFrame, keys: list[str], value: str = "x", accuracy: int = 10_000) -> DataFrame:
@@ -219,3 +44,30 @@ def bounds_table(values: DataFrame, keys: list[str], value: str = "x", width: fl
     mads = median_table(away, keys, "away").select(*keys, F.col("median").alias("mad"))
     reach = F.lit(width * scale) * F.col("mad")
     return medians.join(mads, keys).select(*keys, "n", "median", "mad", (F.col("median") - reach).alias("lo"), (F.col("median") + reach).alias("hi"))
+
+
+def robust_bounds(long_df: DataFrame, keys: list[str], value: str = "x", width: float = 2.0,
+                  scale: float = MAD_SCALE) -> list[dict]:
+    """:func:`bounds_table` for groups that are few, such as columns. Keys with no value are absent from the result."""
+    return [r.asDict() for r in bounds_table(long_df, keys, value, width, scale).collect()]
+
+
+def approx_bounds(long_df: DataFrame, keys: list[str], value: str = "x", accuracy: int = 10_000,
+                  width: float = 2.0, scale: float = MAD_SCALE) -> list[dict]:
+    """Like :func:`robust_bounds` with approximate medians (rank error about 1/accuracy).
+
+    Two passes over the data with bounded memory per key, for very large tables.
+    """
+    data = long_df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("x"))
+    med = (data.groupBy(*keys)
+           .agg(F.percentile_approx("x", 0.5, accuracy).alias("m"), F.count(F.lit(1)).alias("n")))
+    mad = (data.join(F.broadcast(med), keys)
+           .groupBy(*keys)
+           .agg(F.first("m").alias("m"), F.first("n").alias("n"),
+                F.percentile_approx(F.abs(F.col("x") - F.col("m")), 0.5, accuracy).alias("mad")))
+    out = []
+    for r in mad.collect():
+        m, d = float(r["m"]), float(r["mad"])
+        out.append({**{k: r[k] for k in keys}, "median": m, "mad": d,
+                    "lo": m - width * scale * d, "hi": m + width * scale * d, "n": r["n"]})
+    return out

@@ -2,7 +2,8 @@
 
 Stages, each on the previous one's output: foreign keys, orderings, dependencies, future dates,
 duplicates, outliers, missing values, value replacement; date columns are rendered last. Bounds
-are fitted on the original table by the caller. The result is one lazy plan.
+are fitted on the original table by the caller. The result is one lazy plan, but for a table written
+between stages that read it several times.
 """
 
 from __future__ import annotations
@@ -11,18 +12,19 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from mendtab.functions.missing import present
 from mendtab.operators import enforce as E
+from mendtab.operators.curate import override_bounds
 from mendtab.operators.discover import discover_foreign_keys, discover_fds, discover_order_constraints
-from mendtab.operators.outliers import date_bounds, numeric_bounds
-from mendtab.functions.missing import present
+from mendtab.operators.outliers import date_bounds, numeric_bounds, outlier_bounds_numeric
 from mendtab.operators.profile import DATE, NUMERIC, ColumnFacts, profile_tables, tables_facts, typed_value
 from mendtab.operators.discover import suggest_cluster_columns
 from mendtab.policy import (DUP_FLAG, DUP_INFO, FLAG, FLAG_ALL, FLAG_EXCEPT_FIRST, IGNORE, REMOVE,
                             REMOVE_ALL, REMOVE_EXCEPT_FIRST, SET_NULL, Policy)
-from mendtab.session import ensure_checkpoint_dir
+from mendtab.session import ensure_checkpoint_dir, keep_table
 from mendtab.sources.csv import write_cleaned
 
 
@@ -66,6 +68,8 @@ def clean_table(df: DataFrame, rules: TableRules, policy: Policy = Policy()) ->
     elif policy.foreign_keys == REMOVE and rules.foreign_keys:
         out = E.fk_remove(out, rules.foreign_keys)
     out = _stage_simple(out, policy.order, rules.orderings, E.order_flag, E.order_remove)
+    if policy.dependencies != IGNORE and len({tuple(l) for l, _ in rules.dependencies}) > 1:
+        out = keep_table(out, "ordered")  # each left side reads the table: the stages so far run once
     out = _stage_simple(out, policy.dependencies, rules.dependencies, E.fd_flag, E.fd_remove)
     # 4: future dates, per column: remove, then set null, then flag.
     acts = _by_action(rules.date_columns, policy.future_action)
@@ -181,49 +185,66 @@ def typed_table(df: DataFrame, facts, keep_text: Collection[str] = ()) -> DataFr
     return df.withColumns(changes) if changes else df
 
 
-def default_rules(name: str, tables: dict[str, DataFrame], facts, fks: DataFrame, orderings: DataFrame,
-                  bounds: list[dict], dbounds: list[dict]) -> TableRules:
-    """Every discovered rule of one table, all selected, as the defaults before curation."""
-    tf = [f for f in facts if f.table_name == name]
-    fk_rules = [E.ForeignKey(r["from_column"], tables[r["to_table"]], r["to_column"], r["to_table"])
-                for r in fks.where(F.col("from_table") == name).collect()]
-    orders = [(r["small_column"], r["big_column"]) for r in orderings.where(F.col("table_name") == name).collect()]
-    num_b = [E.Bound(r["column_name"], r["lo"], r["hi"]) for r in bounds if r["table_name"] == name]
-    date_b = [E.Bound(r["column_name"], r["lo_date"], r["hi_date"], "date") for r in dbounds if r["table_name"] == name]
-    return TableRules(foreign_keys=fk_rules, orderings=orders,
-                      date_columns=[f.column_name for f in tf if f.kind == DATE],
-                      bounds=num_b + date_b)
+def rule_name(left: list[str], sign: str, right: str) -> str:
+    """The name by which reviewers switch a rule off, such as ``start_date<=end_date`` or ``zip->city``."""
+    return ",".join(left) + sign + right
+
+
+def curated_rules(tables: dict[str, DataFrame], facts: list[ColumnFacts], names: list[str] | None = None, reviews: DataFrame | None = None,
+                  unique: dict[str, list[list[str]]] | None = None, order_by: dict[str, list[tuple[str, bool]]] | None = None,
+                  dependencies: bool = False) -> dict[str, TableRules]:
+    """The discovered rules of the tables in ``names`` (by default all), as the reviewers left them.
+
+    ``reviews`` switch rules off (``rule_off`` with the rule's name; a foreign key's is its column) and set bounds.
+    ``unique`` holds each table's declared keys, ``order_by`` what makes a row the first of its key.
+    """
+    names = names or list(tables)
+    own, own_facts = {n: tables[n] for n in names}, [f for f in facts if f.table_name in names]
+    off = set() if reviews is None else {tuple(r) for r in reviews.where("decision = 'rule_off'").select("table_name", "column_name").distinct().collect()}
+    fks = [r for r in discover_foreign_keys(tables, facts).collect() if (r.from_table, r.from_column) not in off]
+    orders = [r for r in discover_order_constraints(own, own_facts).collect()
+              if (r.table_name, rule_name([r.small_column], "<=", r.big_column)) not in off]
+    fds = [r for r in discover_fds(own, own_facts).collect() if (r.table_name, rule_name(r.lhs, "->", r.rhs)) not in off] if dependencies else []
+    fitted = outlier_bounds_numeric(own, own_facts)
+    bounds = (fitted if reviews is None else override_bounds(fitted, reviews)).collect()
+    days = date_bounds(own, own_facts)
+    return {n: TableRules(
+        foreign_keys=[E.ForeignKey(r.from_column, tables[r.to_table], r.to_column, r.to_table) for r in fks if r.from_table == n],
+        orderings=[(r.small_column, r.big_column) for r in orders if r.table_name == n],
+        dependencies=[(list(r.lhs), r.rhs) for r in fds if r.table_name == n],
+        date_columns=[f.column_name for f in own_facts if f.table_name == n and f.kind == DATE],
+        unique=(unique or {}).get(n, []), order_by=(order_by or {}).get(n, []),
+        bounds=[E.Bound(r.column_name, r.lo, r.hi) for r in bounds if r.table_name == n]
+        + [E.Bound(r["column_name"], r["lo_date"], r["hi_date"], "date") for r in days if r["table_name"] == n]) for n in names}
 
 
 def clean_all_tables(tables: dict[str, DataFrame], sources: dict[str, str], policy: Policy = Policy(),
-                     run_time: datetime | None = None, replacements: DataFrame | None = None) -> DataFrame:
+                     run_time: datetime | None = None, replacements: DataFrame | None = None, reviews: DataFrame | None = None,
+                     unique: dict[str, list[list[str]]] | None = None,
+                     order_by: dict[str, list[tuple[str, bool]]] | None = None) -> DataFrame:
     """Clean every table with its own discovered rules and write one cleaned CSV folder per table.
 
     ``sources`` maps each table to its input file; output folders are written beside them.
-    ``replacements`` (table_name, column_name, value, replacement) are spellings to replace. Returns
-    one row per table with the output folder and row counts.
+    ``replacements`` (table_name, column_name, value, replacement) are spellings to replace. ``reviews``, ``unique`` and
+    ``order_by`` are those of :func:`curated_rules`; dependencies are looked for unless the policy ignores them.
+    Returns one row per table with the output folder and row counts.
     """
     spark = next(iter(tables.values())).sparkSession
     run_time = run_time or datetime.now()
     facts = tables_facts(tables)
     spelled = set()
     if replacements is not None:
-        ensure_checkpoint_dir(spark)
-        replacements = replacements.checkpoint()
+        replacements = keep_table(replacements, "spellings")
         spelled = {tuple(r) for r in replacements.select("table_name", "column_name").distinct().collect()}
-    typed = {n: typed_table(df, [f for f in facts if f.table_name == n], {c for t, c in spelled if t == n})
-             for n, df in tables.items()}
-    fks = discover_foreign_keys(tables, facts)
-    orderings = discover_order_constraints(tables, facts)
-    bounds = numeric_bounds(tables, facts)
-    dbounds = date_bounds(tables, facts)
+    found = curated_rules(tables, facts, None, reviews, unique, order_by, policy.dependencies != IGNORE)
     report = []
-    for name, df in typed.items():
-        rules = default_rules(name, typed, facts, fks, orderings, bounds, dbounds)
+    for name, df in tables.items():
+        rules = found[name]
         if any(t == name for t, _ in spelled):
             rules.replacements = replacements.where(F.col("table_name") == name).drop("table_name")
-        cleaned = clean_table(df, rules, policy)
+        typed = typed_table(df, [f for f in facts if f.table_name == name], {c for t, c in spelled if t == name})
+        counted = Observation()
+        cleaned = clean_table(typed, rules, policy).observe(counted, F.count(F.lit(1)).alias("n"))
         folder = write_cleaned(cleaned, sources[name], run_time)
-        n_out = spark.read.option("header", "true").csv(folder).count()
-        report.append((name, folder, tables[name].count(), n_out))
+        report.append((name, folder, next(f.n_rows for f in facts if f.table_name == name), counted.get["n"]))
     return spark.createDataFrame(report, "table_name string, folder string, n_rows_in bigint, n_rows_out bigint")

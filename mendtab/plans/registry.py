@@ -22,8 +22,8 @@ from mendtab.operators import outliers as O
 from mendtab.operators import profile as P
 from mendtab.operators import reports as RP
 from mendtab.operators.enforce import Bound, ForeignKey
-from mendtab.plans.clean import TableRules, clean_table, discover_rules, typed_table
-from mendtab.policy import Policy, remove_everything
+from mendtab.plans.clean import TableRules, clean_table, curated_rules, discover_rules, typed_table
+from mendtab.policy import FLAG, IGNORE, SET_NULL, Policy, remove_everything
 from mendtab.session import scratch_path
 from mendtab.sources.tables import REGISTRY_TABLES, read_table, read_table_set
 
@@ -509,7 +509,6 @@ def clean_visits_remove_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_visits_set_null_then_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Future dates and edss outliers become NULL, then missing values are flagged."""
-    from mendtab.policy import IGNORE, SET_NULL, FLAG
     visits = typed_visits(read_table(spark, folder, "visits"))
     bound = _edss_bound(visits)
     rules = TableRules(date_columns=VISIT_DATES, bounds=[bound] if bound else [],
@@ -520,30 +519,6 @@ def clean_visits_set_null_then_flag(spark: SparkSession, folder: str) -> DataFra
     return out.select("visit_id", "start_date", "end_date", "edss", "NULL_FLAG", "NULL_FLAG_INFO")
 
 
-def curated_visit_rules(spark: SparkSession, folder: str, visits: DataFrame) -> TableRules:
-    """Discovered visit rules after review: selected FK and order rules, reviewed bounds and clusters."""
-    t = _tables(spark, folder)
-    facts = P.tables_facts(t)
-    reviews = t["value_reviews"]
-    fks = DS.discover_foreign_keys(t, facts)
-    visit_facts = [f for f in facts if f.table_name == "visits"]
-    orders = DS.discover_order_constraints({"visits": t["visits"]}, visit_facts)
-    chosen = R.select_rules("visits", fks, orders, reviews).where("selected").collect()
-    fk_rules = [ForeignKey(r["left_column"], t[r["right_table"]], r["right_column"], r["right_table"])
-                for r in chosen if r["rule_type"] == "fk"]
-    order_rules = [(r["left_column"], r["right_column"]) for r in chosen if r["rule_type"] == "order"]
-    fitted = O.outlier_bounds_numeric({"visits": t["visits"]}, visit_facts)
-    bounds = [Bound(r["column_name"], r["lo"], r["hi"])
-              for r in R.override_bounds(fitted, reviews).collect()]
-    bounds += [Bound(r["column_name"], r["lo_date"], r["hi_date"], "date")
-               for r in O.date_bounds({"visits": t["visits"]}, visit_facts)]
-    date_cols = [f.column_name for f in visit_facts if f.kind == P.DATE]
-    summary = C.summarize([("visits", c, t["visits"]) for _, c in VISIT_CLUSTER_COLUMNS])["summary"]
-    return TableRules(foreign_keys=fk_rules, orderings=order_rules, date_columns=date_cols,
-                      unique=[["visit_id"]], order_by=[("received_at", True)], bounds=bounds,
-                      replacements=R.replacement_map(summary, reviews).drop("table_name"))
-
-
 def reviewed_replacements(spark: SparkSession, folder: str) -> DataFrame:
     """Spellings to replace in all clustered columns, as the reviewers left them: (table_name, column_name, value, replacement)."""
     t = _tables(spark, folder)
@@ -552,12 +527,14 @@ def reviewed_replacements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_visits_reviewed(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits cleaned under discovered rules as curated by the reviewers, default actions."""
-    visits = read_table(spark, folder, "visits")
-    facts = P.table_facts("visits", visits)
-    typed = typed_table(visits, facts, keep_text=[c for _, c in VISIT_CLUSTER_COLUMNS])
-    rules = curated_visit_rules(spark, folder, visits)
-    return clean_table(typed, rules, Policy(as_of=AS_OF))
+    """Visits cleaned under discovered rules as curated by the reviewers; every rule flags, dependencies too."""
+    t = _tables(spark, folder)
+    facts = P.tables_facts(t)
+    rules = curated_rules(t, facts, ["visits"], t["value_reviews"], {"visits": [["visit_id"]]}, {"visits": [("received_at", True)]},
+                          dependencies=True)["visits"]
+    rules.replacements = apply_value_reviews(spark, folder)
+    typed = typed_table(t["visits"], [f for f in facts if f.table_name == "visits"], keep_text=[c for _, c in VISIT_CLUSTER_COLUMNS])
+    return clean_table(typed, rules, Policy(dependencies=FLAG, as_of=AS_OF))
 
 
 def drop_audit_columns(spark: SparkSession, folder: str) -> DataFrame:

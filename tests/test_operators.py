@@ -32,19 +32,15 @@ def test_average_linkage_stops_at_the_cut():
     assert labels == [0, 0, 2]
 
 
-def test_exact_median_engine_matches_numpy(spark, monkeypatch):
+def test_exact_medians_match_numpy(spark):
     rnd = random.Random(5)
     xs = [rnd.choice([rnd.gauss(0, 1), rnd.randint(0, 50) * 1.0, 1e9]) for _ in range(4001)] + [None, float("nan")]
     df = spark.createDataFrame([("a", x) for x in xs], "k string, x double")
     clean = [x for x in xs if x is not None and not math.isnan(x)]
-    long_df = df.select("k", F.when(~F.isnan("x"), F.col("x")).alias("x"))
-    for limit in (stats.DIRECT_LIMIT, 10):
-        monkeypatch.setattr(stats, "DIRECT_LIMIT", limit)
-        monkeypatch.setattr(stats, "FINAL_LIMIT", 50)
-        got = stats.robust_bounds(long_df, ["k"])[0]
-        m = float(np.median(clean))
-        assert got["median"] == pytest.approx(m)
-        assert got["mad"] == pytest.approx(float(np.median(np.abs(np.array(clean) - m))))
+    got = stats.robust_bounds(df.select("k", F.when(~F.isnan("x"), F.col("x")).alias("x")), ["k"])[0]
+    m = float(np.median(clean))
+    assert got["median"] == pytest.approx(m)
+    assert got["mad"] == pytest.approx(float(np.median(np.abs(np.array(clean) - m))))
 
 
 def test_mad_zero_makes_every_other_value_an_outlier(spark):
