@@ -63,7 +63,7 @@ class ColumnFacts:
         return self.n_int == self.n_long
 
 
-def _telling(v: Column) -> Column:
+def telling(v: Column) -> Column:
     """Text that may be a boolean token, number or date; long prose is none and needs no probing."""
     return F.when((F.length(F.trim(v)) <= MAX_DATE_TEXT) | is_decimal_text(v), v)
 
@@ -83,7 +83,7 @@ def _text_facts(parts: list[tuple[int, DataFrame, list[tuple[int, str, T.DataTyp
         if not text_cols:
             continue
         items = F.array(*[F.struct(F.lit(i).alias("ci"), present(F.col(f"`{name}`"), dt).isNotNull().alias("p"),
-                                   _telling(present(F.col(f"`{name}`"), dt)).alias("v"))
+                                   telling(present(F.col(f"`{name}`"), dt)).alias("v"))
                           for i, name, dt in text_cols])
         longs.append(df.select(F.lit(ti).alias("ti"), F.inline(items)))
     if not longs:
@@ -92,6 +92,11 @@ def _text_facts(parts: list[tuple[int, DataFrame, list[tuple[int, str, T.DataTyp
     for other in longs[1:]:
         long_df = long_df.unionByName(other)
     distinct = long_df.where(F.col("p")).groupBy("ti", "ci", "v").agg(F.count(F.lit(1)).alias("n"))
+    return {(r["ti"], r["ci"]): r.asDict() for r in distinct.groupBy("ti", "ci").agg(*text_figures()).collect()}
+
+
+def text_figures() -> list[Column]:
+    """Aggregates over distinct present texts ``v`` and their numbers of rows ``n``: how many rows can be read as what."""
     v = F.col("v")
     n = F.col("n")
     t = F.trim(v)
@@ -110,8 +115,7 @@ def _text_facts(parts: list[tuple[int, DataFrame, list[tuple[int, str, T.DataTyp
             weighted(is_dec).alias("n_num"), F.min(x).alias("min"), F.max(x).alias("max"),
             (F.sum(x * n) / F.sum(F.when(x.isNotNull(), n))).alias("mean")]
     aggs += [weighted(dated & D.parse_family(t, fam).isNotNull()).alias(f"date_{fam}") for fam in D.FAMILY_ORDER]
-    rows = distinct.groupBy("ti", "ci").agg(*aggs).collect()
-    return {(r["ti"], r["ci"]): r.asDict() for r in rows}
+    return aggs
 
 
 def _wide_facts(name: str, df: DataFrame) -> tuple[list[ColumnFacts], list[tuple[int, str, T.DataType]]]:
@@ -166,7 +170,7 @@ def tables_facts(tables: dict[str, DataFrame]) -> list[ColumnFacts]:
                     for nm in ["n_present", "n_true", "n_false", "n_int", "n_long", "n_num", "min", "max", "mean"]:
                         setattr(cf, nm, r[nm])
                     cf.family_counts = {fam: r[f"date_{fam}"] for fam in D.FAMILY_ORDER}
-            _decide_kind(cf)
+            decide_kind(cf)
         out += facts
     return out
 
@@ -176,7 +180,7 @@ def table_facts(name: str, df: DataFrame) -> list[ColumnFacts]:
     return tables_facts({name: df})
 
 
-def _decide_kind(cf: ColumnFacts) -> None:
+def decide_kind(cf: ColumnFacts) -> None:
     dt = cf.dtype
     if cf.n_present == 0:
         cf.kind = EMPTY

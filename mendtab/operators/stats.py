@@ -36,6 +36,27 @@ def median_table(values: DataFrame, keys: list[str], value: str = "x", accuracy:
     return ranked.groupBy(*keys, "n").agg(((at("(n - 1) div 2") + at("n div 2")) / 2).alias("median")).select(*keys, "median", "n")
 
 
+def median_of_counts(counts: DataFrame, keys: list[str], value: str = "x", count: str = "n") -> DataFrame:
+    """Exact median of values that come with their numbers of rows, as a table ``(keys..., median, n)``.
+
+    Distinct values are sorted into ranges over all tasks. Sums of the ranges tell which of them hold a median,
+    and only those are ranked, so no task ever holds all values of a group.
+    """
+    distinct = counts.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("x")).agg(F.sum(count).alias("c"))
+    ranges = keep_table(distinct.repartitionByRange(*keys, "x").withColumn("range", F.spark_partition_id()), "ranges")
+    group = Window.partitionBy(*keys)
+    sizes = ranges.groupBy(*keys, "range").agg(F.sum("c").alias("size")).select(
+        *keys, "range", F.sum("size").over(group).alias("n"), (F.sum("size").over(group.orderBy("range")) - F.col("size")).alias("before"), "size")
+    middle = sizes.where("before <= n div 2 AND before + size > (n - 1) div 2")
+    upto = F.col("before") + F.sum("c").over(Window.partitionBy(*keys, "range").orderBy("x"))
+    ranked = ranges.join(middle, [*keys, "range"]).withColumn("upto", upto)
+
+    def at(rank: str) -> Column:
+        return F.max(F.when(F.expr(f"upto - c <= {rank} AND upto > {rank}"), F.col("x")))
+
+    return ranked.groupBy(*keys, "n").agg(((at("(n - 1) div 2") + at("n div 2")) / 2).alias("median")).select(*keys, "median", "n")
+
+
 def bounds_table(values: DataFrame, keys: list[str], value: str = "x", width: float = 2.0, scale: float = MAD_SCALE) -> DataFrame:
     """Median, MAD and Hampel interval for any number of groups: ``(keys..., n, median, mad, lo, hi)``."""
     medians = keep_table(median_table(values, keys, value), "medians")
