@@ -268,35 +268,47 @@ def _order_key(df: DataFrame, order_by: list[tuple[str, bool]]) -> Column:
     return F.struct(*parts)
 
 
+def _by_repetition(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key value (NULL equal to NULL) occurs once, and the rows of all other keys."""
+    rk = [f"{_P}k{i}" for i in range(len(keys))]
+    repeated = df.groupBy(*[q(k).alias(r) for k, r in zip(keys, rk)]).agg(F.count(F.lit(1)).alias(f"{_P}n")).where(F.col(f"{_P}n") > 1).select(rk)
+    same = reduce(and_, [q(k).eqNullSafe(F.col(r)) for k, r in zip(keys, rk)])
+    return df.join(repeated, same, "left_anti"), df.join(repeated, same, "left_semi")
+
+
 def duplicates_remove_except_first(df: DataFrame, keys: list[str], order_by: list[tuple[str, bool]]) -> DataFrame:
     """Keep exactly one row per key value (NULL equal to NULL): the first in ``order_by``.
 
-    A grouped ``min_by`` with map-side combine, so a hot key never gathers in one task.
+    Only rows of repeated keys are grouped, by a ``min_by`` with map-side combine, so a hot key never gathers in
+    one task. The table is read twice.
     """
     cols = df.columns
-    best = (df.groupBy(*[q(k).alias(f"{_P}k{i}") for i, k in enumerate(keys)])
+    single, repeated = _by_repetition(df, keys)
+    best = (repeated.groupBy(*[q(k).alias(f"{_P}k{i}") for i, k in enumerate(keys)])
             .agg(F.min_by(F.struct(*[q(c) for c in cols]), _order_key(df, order_by)).alias(f"{_P}row")))
-    return best.select(*[F.col(f"{_P}row").getField(c).alias(c) for c in cols])
+    return single.unionAll(best.select(*[F.col(f"{_P}row").getField(c).alias(c) for c in cols]))
 
 
 def duplicates_flag_except_first(df: DataFrame, keys: list[str], order_by: list[tuple[str, bool]]) -> DataFrame:
     """Flag every row of a key after the first in ``order_by``; exactly one row per key stays unflagged.
 
-    Identical rows are first collapsed with their count, the first row per key is chosen with a
-    grouped ``min_by``, and the counted rows are expanded again, leaving one copy unflagged.
+    Only rows of repeated keys are grouped. Identical ones are collapsed with their count, the first row per key is
+    chosen with a grouped ``min_by``, and the counted rows are expanded again, leaving one copy unflagged.
     """
     cols = df.columns
     row = F.struct(*[q(c) for c in cols])
-    grouped = df.groupBy(*[q(c) for c in cols]).agg(F.count(F.lit(1)).alias(f"{_P}n"))
+    single, repeated = _by_repetition(df, keys)
+    grouped = repeated.groupBy(*[q(c) for c in cols]).agg(F.count(F.lit(1)).alias(f"{_P}n"))
     rk = [f"{_P}k{i}" for i in range(len(keys))]
-    first = (df.groupBy(*[q(k).alias(r) for k, r in zip(keys, rk)])
+    first = (grouped.groupBy(*[q(k).alias(r) for k, r in zip(keys, rk)])
              .agg(F.min_by(row, _order_key(df, order_by)).alias(f"{_P}first")))
     joined = _null_safe_join(grouped, first, keys, rk)
     expanded = joined.select(*[q(c) for c in cols],
                              row.eqNullSafe(F.col(f"{_P}first")).alias(f"{_P}isfirst"),
                              F.explode(F.sequence(F.lit(1), F.col(f"{_P}n"))).alias(f"{_P}i"))
     viol = ~(F.col(f"{_P}isfirst") & (F.col(f"{_P}i") == 1))
-    return flag_columns(expanded, DUP_FLAG, DUP_INFO, [(viol, dup_message(keys))]).drop(f"{_P}isfirst", f"{_P}i")
+    flagged = flag_columns(expanded, DUP_FLAG, DUP_INFO, [(viol, dup_message(keys))]).drop(f"{_P}isfirst", f"{_P}i")
+    return flag_columns(single, DUP_FLAG, DUP_INFO, []).unionAll(flagged)
 
 
 # ---------------------------------------------------------------- outliers

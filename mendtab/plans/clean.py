@@ -80,6 +80,8 @@ def clean_table(df: DataFrame, rules: TableRules, policy: Policy = Policy()) ->
     if acts.get(FLAG):
         out = E.future_date_flag(out, acts[FLAG], as_of)
     # 5: duplicates under declared unique constraints, one constraint after another.
+    if rules.unique and policy.duplicates != IGNORE and out is not df:
+        out = keep_table(out, "dated")  # each constraint reads the table more than once: the stages so far run once
     out = _duplicates(out, rules, policy.duplicates)
     # 6: outliers against bounds fitted on the original table.
     by_col = {b.column: b for b in rules.bounds}
