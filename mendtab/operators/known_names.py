@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mendtab.functions.text import bigrams, norm_key
 from mendtab.operators.cluster import SIM_DEN, SIM_NUM
+from mendtab.session import keep_table
 
 
 def _rarest(values: DataFrame, frequency: DataFrame, tag: str) -> DataFrame:
@@ -27,7 +28,9 @@ def match_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
     point. Spellings that no name matches, such as those whose key has under two characters, have NULL.
     Only values that share one of their rarest bigrams are compared.
     """
-    given = spellings.select(F.col(spellings.columns[0]).alias("value")).where("value IS NOT NULL").groupBy("value").agg(F.count(F.lit(1)).alias("n_rows"))
+    # Stored, so that keys are made once for each spelling: filters on them would otherwise move down to every row.
+    given = keep_table(spellings.select(F.col(spellings.columns[0]).alias("value")).where("value IS NOT NULL")
+                       .groupBy("value").agg(F.count(F.lit(1)).alias("n_rows")), "spellings")
     known = names.select(F.col(names.columns[0]).alias("value")).where("value IS NOT NULL").distinct()
     sets = [df.select("value", bigrams(norm_key(F.col("value"))).alias("grams")).where(F.size("grams") > 0) for df in (given, known)]
     frequency = sets[0].unionByName(sets[1]).select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
