@@ -166,6 +166,19 @@ def _compare_rest(members: DataFrame, labels: DataFrame, most_bits: int) -> Data
     return cells.groupBy("key", "low", "high").applyInPandas(compare, "a long, b long").distinct()
 
 
+def bucket_members(nodes: DataFrame) -> DataFrame:
+    """``(key, fingerprint, leader)``: the fingerprints in each bucket of two or more, and the bucket's commonest one."""
+    def run(columns: dict[str, pa.Array]) -> dict:
+        keys, owner = bucket_keys(columns["fingerprint"].to_numpy().view(np.uint64))
+        return {"key": pa.array(keys)} | {c: columns[c].take(pa.array(owner)) for c in ("fingerprint", "n")}
+
+    keyed = map_batches(nodes.select("fingerprint", "n"), run, "key long, fingerprint long, n long")
+    crowded = (keyed.groupBy("key").agg(F.max_by("fingerprint", F.struct("n", "fingerprint")).alias("leader"), F.count(F.lit(1)).alias("size"))
+               .where("size > 1").drop("size"))
+    # Each fingerprint has some 90 keys, which Spark's estimate of the size leaves out: without the hint, it may broadcast them all.
+    return keyed.join(crowded.hint("merge"), "key").select("key", "fingerprint", "leader")
+
+
 def group_by_simhash(docs: DataFrame, shingle_words: int = 5, most_bits: int = MOST_BITS) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``most_bits`` bits, directly or through others.
 
@@ -182,14 +195,7 @@ def group_by_simhash(docs: DataFrame, shingle_words: int = 5, most_bits: int = M
     table = spark.read.parquet(path)
     nodes = table.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).checkpoint()
 
-    def run(columns: dict[str, pa.Array]) -> dict:
-        keys, owner = bucket_keys(columns["fingerprint"].to_numpy().view(np.uint64))
-        return {"key": pa.array(keys)} | {c: columns[c].take(pa.array(owner)) for c in ("fingerprint", "n")}
-
-    keyed = map_batches(nodes.select("fingerprint", "n"), run, "key long, fingerprint long, n long")
-    crowded = (keyed.groupBy("key").agg(F.max_by("fingerprint", F.struct("n", "fingerprint")).alias("leader"), F.count(F.lit(1)).alias("size"))
-               .where("size > 1").drop("size"))
-    members = keyed.join(crowded, "key").select("key", "fingerprint", "leader").checkpoint()
+    members = bucket_members(nodes).checkpoint()
     links = (members.where(F.col("fingerprint") != F.col("leader")).where(_near("fingerprint", "leader", most_bits))
              .select(F.col("fingerprint").alias("a"), F.col("leader").alias("b")).distinct().checkpoint())
     more = _compare_rest(members, connected_components(links).checkpoint(), most_bits)

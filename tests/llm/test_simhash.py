@@ -4,8 +4,9 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
-from mendtab.llm.simhash import bucket_keys, group_by_simhash, nearest_codeword
+from mendtab.llm.simhash import bucket_keys, bucket_members, group_by_simhash, nearest_codeword
 
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll larch maple north ocean pines".split()
 
@@ -105,3 +106,9 @@ def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CELL", 7)
     got = {r.doc_id: r.component_id for r in group_by_simhash(table, 4, 4).collect()}
     assert got == plain_groups(prints, 4)
+
+
+def test_keys_are_never_broadcast(spark, capsys):
+    bucket_members(spark.range(50).select(F.col("id").alias("fingerprint"), F.lit(1).cast("long").alias("n"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
