@@ -20,8 +20,8 @@ from mendtab.operators.enforce import ForeignKey, fk_flag
 
 AS_OF = datetime(2025, 1, 1)
 EDSS_RANGE = (0.0, 10.0)
-#: Partition column of stored rows: the day of their event time.
-_DAY = "event_day"
+#: Partition column of stored rows: the month of their event time.
+_MONTH = "event_month"
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -47,37 +47,39 @@ def flag_visit_rows(visits: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
         (F.col("patient_id").isNull() | start.isNull() | end.isNull()).alias("NULL_FLAG"))
 
 
-def _with_day(rows: DataFrame, event_time: str) -> DataFrame:
-    return rows.withColumn(_DAY, F.coalesce(F.date_format(event_time, "yyyy-MM-dd"), F.lit("none")))
+def _with_month(rows: DataFrame, event_time: str) -> DataFrame:
+    return rows.withColumn(_MONTH, F.coalesce(F.date_format(event_time, "yyyy-MM"), F.lit("none")))
 
 
 def read_distinct(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """The rows stored by :func:`append_distinct`."""
-    return spark.read.schema(T.StructType([*schema.fields, T.StructField(_DAY, T.StringType())])).parquet(output).drop(_DAY)
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(_MONTH, T.StringType())])).parquet(output).drop(_MONTH)
 
 
 def append_distinct(rows: DataFrame, output: str, checkpoint: str, event_time: str = "received_at") -> StreamingQuery:
     """Store each distinct row of a stream once (all columns equal, NULL equal to NULL), however late it comes.
 
-    Copies share their event time, and the output is partitioned by its day. A batch is therefore
-    compared only with stored rows of its own days: with copies at most 7 days apart these are a few
-    recent partitions, and nothing else is kept. Rows that come later still, which a watermark would lose,
+    Copies share their event time, and the output is partitioned by its month. A batch is therefore
+    compared only with stored rows of its own months: with copies at most 7 days apart these are one or two
+    recent partitions, and nothing else is kept. Rows of one month are written together, so that each batch
+    adds few files, however many tasks it has. Rows that come later still, which a watermark would lose,
     read their older partition. A batch that is repeated after a failure finds its own rows stored.
     """
     schema = rows.schema
     spark = rows.sparkSession
-    _with_day(spark.createDataFrame([], schema), event_time).write.mode("append").partitionBy(_DAY).parquet(output)
-    stored_schema = T.StructType([*schema.fields, T.StructField(_DAY, T.StringType())])
+    _with_month(spark.createDataFrame([], schema), event_time).write.mode("append").partitionBy(_MONTH).parquet(output)
+    stored_schema = T.StructType([*schema.fields, T.StructField(_MONTH, T.StringType())])
 
     def store(batch: DataFrame, _: int) -> None:
-        new = _with_day(batch.distinct(), event_time).persist()
+        new = _with_month(batch.distinct(), event_time).persist()
         try:
-            days = [r[0] for r in new.select(_DAY).distinct().collect()]  # one for each calendar day
-            known = batch.sparkSession.read.schema(stored_schema).parquet(output).where(F.col(_DAY).isin(days)).alias("known")
+            months = [r[0] for r in new.select(_MONTH).distinct().collect()]
+            known = batch.sparkSession.read.schema(stored_schema).parquet(output).where(F.col(_MONTH).isin(months)).alias("known")
             same = F.lit(True)
             for c in stored_schema.names:
                 same = same & F.col(f"new.`{c}`").eqNullSafe(F.col(f"known.`{c}`"))
-            new.alias("new").join(known, same, "left_anti").write.mode("append").partitionBy(_DAY).parquet(output)
+            unseen = new.alias("new").join(known, same, "left_anti")
+            unseen.hint("rebalance", F.col(_MONTH)).write.mode("append").partitionBy(_MONTH).parquet(output)
         finally:
             new.unpersist()
 
