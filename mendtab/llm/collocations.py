@@ -28,9 +28,10 @@ from mendtab.session import scratch_path
 #: Characters that no phrase crosses, and those between words.
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 #: Bytes of text handled at a time.
-TEXT_BYTES = 1 << 22
-#: Runs that a task collects before it adds them up, and entries that it holds before it passes them on.
-MOST_RUNS, MOST_ENTRIES = 1 << 20, 1 << 21
+TEXT_BYTES = 1 << 21
+#: Runs that a task collects before it adds them up, and entries that it holds before it passes them on. Adding up
+#: takes some 150 bytes for each of them, and several tasks share an executor's memory.
+MOST_RUNS, MOST_ENTRIES = 1 << 18, 1 << 19
 #: Bits of the bitmap of common words or pairs: 8 MB for each task, whatever the size of the corpus.
 MAP_BITS = 26
 _BREAK = np.isin(np.arange(256), list(BREAKS))
@@ -166,12 +167,12 @@ def _count_runs(docs: DataFrame, size: int, seed: int, common: np.ndarray, min_c
                                               names=["a", "b", "c", "n"])
 
         for batch in batches:
-            for own, entries in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+            for own, entries in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if own != shard and held:
                     yield common_runs()
                     held = []
                 shard = own
-                held.append(QuotientFilter.from_bytes(entries))
+                held.append(QuotientFilter.from_bytes(entries.as_buffer()))
                 if sum(map(len, held[1:])) > max(most_runs, len(held[0])):
                     held = [QuotientFilter.merge(held)]
         if held:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from mendtab.llm.columns import scramble
 
@@ -86,7 +87,7 @@ class QuotientFilter:
         return b"".join(x.tobytes() for x in parts)
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> QuotientFilter:
+    def from_bytes(cls, data: bytes | pa.Buffer) -> QuotientFilter:
         n, size, triples, n_large = np.frombuffer(data, np.int64, 4).tolist()
         at = 32
 

@@ -1,6 +1,7 @@
 """Collocations and their filters against plain counting."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -85,3 +86,15 @@ def test_runs_with_equal_first_numbers_stay_apart():
     first, b = np.array([5, 5, 5, 5], np.uint64), np.array([1, 2, 1, 2], np.uint64)
     made = QuotientFilter(first, b, np.zeros(4, np.uint64), np.ones(4, np.int64)).merged()
     assert made.b.tolist() == [1, 2] and made.count.tolist() == [2, 2]
+
+
+def test_full_buffers_take_little_memory():
+    rng = np.random.default_rng(6)
+    held = [QuotientFilter.of_runs(*rng.integers(0, 1 << 63, (3, n), dtype=np.uint64)) for n in (collocations.MOST_ENTRIES, collocations.MOST_RUNS)]
+    tracemalloc.start()
+    try:
+        parts = [f.to_bytes() for f in QuotientFilter.merge(held).shards(8)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(parts) == 8 and peak < 150 << 20
