@@ -36,3 +36,16 @@ def test_visits_wait_for_their_patient(spark, tmp_path, seed):
             expected[v, p, received, max(known, received), known > received] += 1
     assert Counter(map(tuple, spark.read.parquet(out).collect())) == expected
     assert Counter(map(tuple, held_visits(frames["visits"], frames["patients"]).collect())) == waiting and waiting
+
+
+def test_released_visits_leave_the_state(spark, tmp_path):
+    day = datetime(2020, 1, 1)
+    frames = {"patients": spark.createDataFrame([(p, day) for p in range(40)], "patient_id long, registered_at timestamp_ntz"),
+              "visits": spark.createDataFrame([(v, v % 40, day) for v in range(3000)], "visit_id long, patient_id long, received_at timestamp_ntz")}
+    for name, df in frames.items():
+        df.coalesce(1).write.parquet(str(tmp_path / name))
+    streams = [read_stream(spark, str(tmp_path / n), frames[n].schema) for n in ("visits", "patients")]
+    query = append_to(release_visits(*streams, parts=1), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    drain(query)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3000
+    assert sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) <= 64
