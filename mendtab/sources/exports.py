@@ -22,7 +22,8 @@ def read_placed(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataF
 
     Places sort by file, in the order of ``paths``, then by position in the file. A path given twice counts once;
     a folder stands for its files by name. Files without line breaks inside fields are read in parallel pieces.
-    The rows are stored once, since a later read could cut the files into other pieces. The table of pieces
+    The rows are stored once, since a later read could cut the files into other pieces, and by the tasks that
+    read them, so that a large file is no single task. The table of pieces
     (``file_rank, file_name, piece, first_rank, n_before``) turns places into row numbers.
     """
     files = {path: sorted(spark.read.text(path).inputFiles()) for path in dict.fromkeys(paths)}
@@ -36,7 +37,7 @@ def read_placed(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataF
             parts.append(read_csv_text(spark, own, multi_line).select(
                 "*", F.input_file_name().alias("__file"), F.input_file_block_start().alias("__piece"), F.monotonically_increasing_id().alias("__row")))
     place = F.struct(F.col("__rank").alias("file_rank"), F.col("__piece").alias("piece"), F.col("__row").alias("rank"))
-    rows = keep_table(reduce(DataFrame.unionByName, parts).join(named, "__file").withColumn(_PLACE, place)
+    rows = keep_table(reduce(DataFrame.unionByName, parts).join(F.broadcast(named), "__file").withColumn(_PLACE, place)
                       .drop("__file", "__piece", "__row", "__rank", "file_name"), "placed")
     sizes = rows.groupBy(f"{_PLACE}.file_rank", f"{_PLACE}.piece").agg(F.min(f"{_PLACE}.rank").alias("first_rank"), F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("file_rank").orderBy("piece")) - F.col("n")
@@ -65,6 +66,6 @@ def merge_exports(spark: SparkSession, manifest: str, keys: list[str], target: s
     same_key = reduce(and_, [F.col(f"`{k}`").eqNullSafe(F.col(f"__key{i}")) for i, k in enumerate(keys)])
     kept = rows.join(repeated, same_key, "left").where(F.col("__first").isNull() | (F.col("__first") == F.col(_PLACE)))
     kept.select(*[F.col(f"`{c}`") for c in columns]).write.parquet(target)
-    stood = firsts.select("*", f"{_PLACE}.*").join(pieces, ["file_rank", "piece"])
+    stood = firsts.select("*", f"{_PLACE}.*").join(F.broadcast(pieces), ["file_rank", "piece"])
     return stood.select(*keys, "file_name", (F.col("n_before") + F.col("rank") - F.col("first_rank") + 1).alias("row_number"),
                         (F.col("__n") - 1).alias("n_dropped"), (F.col("__n") - F.col("__same")).alias("n_differing"))

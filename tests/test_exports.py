@@ -4,7 +4,7 @@ import csv
 import random
 
 from mendtab.sources.csv import files_with_line_breaks, read_csv
-from mendtab.sources.exports import merge_exports
+from mendtab.sources.exports import merge_exports, read_placed
 
 
 def _write(path, rows):
@@ -54,3 +54,14 @@ def test_first_row_in_file_order_stays(spark, tmp_path):
         assert read_csv(spark, paths[3]).count() == 2000 and read_csv(spark, paths[1]).count() == 300
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_rows_of_a_large_file_are_stored_by_many_tasks(spark, tmp_path):
+    path = _write(tmp_path / "large.csv", [(str(i), "x", "note") for i in range(4000)])
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        rows, _ = read_placed(spark, [path])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert rows.count() == 4000 and len(rows.inputFiles()) > 3
